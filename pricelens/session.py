@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import os
+import shutil
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -43,3 +46,29 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Make this package importable in Python workers, once per application.
+
+    Operators that run Python on executors (``applyInPandas``,
+    ``mapInPandas``, Pandas UDFs) call this first. The package is zipped
+    into the shared folder and added with ``addPyFile``, so every executor
+    fetches the same copy.
+    """
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    pkg = os.path.dirname(os.path.abspath(__file__))
+    folder = shared_dir(spark)
+    if "://" in folder:
+        # A remote file system: Spark serves the archive from the driver instead.
+        folder = tempfile.mkdtemp(prefix="pricelens-lib-")
+    base = os.path.join(folder.removeprefix("file:"), f"pricelens-lib-{uuid.uuid4().hex}")
+    archive = shutil.make_archive(base, "zip", root_dir=os.path.dirname(pkg), base_dir=os.path.basename(pkg))
+    sc.addPyFile(archive)
+    _SHIPPED.add(app)
