@@ -16,9 +16,15 @@ from pyspark.sql import functions as F
 
 from pricelens.functions.ordering import with_global_position
 from pricelens.functions.text import clean_category
-from pricelens.operators import clean, match, metrics
-from pricelens.session import materialize
+from pricelens.functions.prices import parse_price_text as parse_price_value
+from pricelens.operators import clean, correlate, match, metrics, prices, reports, validate
+from pricelens.plans import runs
+from pricelens.schemas import PROCESSED
+from pricelens.session import materialize, warehouse_dir
+from pricelens.sources import captures as cap
+from pricelens.sources import crawl_files, extract, layers, pages
 from pricelens.sources.crawl_files import load_raw_listings
+from pricelens.sources.layers import new_run_id
 from pricelens.tables import read_table
 
 
@@ -184,3 +190,393 @@ def weighted_leader_dominance(spark: SparkSession, folder: str) -> DataFrame:
 def category_leader_dominance(spark: SparkSession, folder: str) -> DataFrame:
     """Leader dominance per store and category."""
     return metrics.category_leader_dominance(matched_listings(spark, folder), "store")
+
+
+# Correlations -------------------------------------------------------------
+
+def size_vs_dispersion(spark: SparkSession, folder: str) -> DataFrame:
+    """Pack quantity against group price variation."""
+    return correlate.size_vs_dispersion(dispersed_listings(spark, folder))
+
+
+def competition_vs_spread(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct stores against price range, over groups."""
+    return correlate.competition_vs_spread(matched_listings(spark, folder))
+
+
+def brand_tiers(spark: SparkSession, folder: str) -> DataFrame:
+    """Premium and economy brands by median price."""
+    return correlate.brand_tiers(processed_listings(spark, folder))
+
+
+def tier_vs_volatility(spark: SparkSession, folder: str) -> DataFrame:
+    """Premium flag against group price variation."""
+    processed = processed_listings(spark, folder)
+    matched = materialize(match.match_products(processed).rows)
+    return correlate.tier_vs_volatility(metrics.product_dispersion(matched), correlate.brand_tiers(processed))
+
+
+def city_price_pearson(spark: SparkSession, folder: str) -> DataFrame:
+    """Pearson correlation of mean group prices between cities."""
+    return correlate.city_price_pearson(matched_listings(spark, folder))
+
+
+def city_price_spearman(spark: SparkSession, folder: str) -> DataFrame:
+    """Spearman correlation of mean group prices between cities."""
+    return correlate.city_price_spearman(matched_listings(spark, folder))
+
+
+def store_price_sync(spark: SparkSession, folder: str) -> DataFrame:
+    """Pearson correlation of mean group prices between stores."""
+    return correlate.store_price_sync(matched_listings(spark, folder))
+
+
+def sync_score(spark: SparkSession, folder: str) -> DataFrame:
+    """Market synchronisation score over store pairs."""
+    return correlate.sync_score(correlate.store_price_sync(matched_listings(spark, folder)))
+
+
+def correlation_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Store price sync as a square matrix with a unit diagonal."""
+    return correlate.correlation_matrix(correlate.store_price_sync(matched_listings(spark, folder)), unit_diagonal=True)
+
+
+# Validation ---------------------------------------------------------------
+
+def completeness_checks(spark: SparkSession, folder: str) -> DataFrame:
+    """Required columns and null shares of the processed layer."""
+    return validate.completeness_checks(processed_listings(spark, folder))
+
+
+def duplicate_checks(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact and soft duplicates in the processed layer."""
+    return validate.duplicate_checks(processed_listings(spark, folder))
+
+
+def range_checks(spark: SparkSession, folder: str) -> DataFrame:
+    """Price, unit price and litre quantity ranges."""
+    return validate.range_checks(processed_listings(spark, folder))
+
+
+def global_outlier_checks(spark: SparkSession, folder: str) -> DataFrame:
+    """Global z-score and IQR outlier shares."""
+    return validate.global_outlier_checks(processed_listings(spark, folder))
+
+
+def coverage_checks(spark: SparkSession, folder: str) -> DataFrame:
+    """Store and city coverage."""
+    return validate.coverage_checks(processed_listings(spark, folder))
+
+
+def validate_listings(spark: SparkSession, folder: str) -> DataFrame:
+    """All fifteen checks with totals."""
+    return validate.validate(processed_listings(spark, folder))
+
+
+# Reports ------------------------------------------------------------------
+
+def overview_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Headline counts of listings, stores, cities, matched rows and groups."""
+    processed = processed_listings(spark, folder)
+    return reports.overview_counts(processed, materialize(match.match_products(processed).rows))
+
+
+def listings_by_store(spark: SparkSession, folder: str) -> DataFrame:
+    """Listings and share per store."""
+    return reports.listings_by_store(processed_listings(spark, folder))
+
+
+def listings_by_city(spark: SparkSession, folder: str) -> DataFrame:
+    """Listings and share per city."""
+    return reports.listings_by_city(processed_listings(spark, folder))
+
+
+def _reps(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.group_representatives(matched_listings(spark, folder))
+
+
+def group_representatives(spark: SparkSession, folder: str) -> DataFrame:
+    """First matched row of each group."""
+    return _reps(spark, folder).select(*reports.REPRESENTATIVE_COLUMNS)
+
+
+def dispersion_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    """Market dispersion headline figures over groups."""
+    return reports.dispersion_kpis(_reps(spark, folder))
+
+
+def trimmed_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """Histogram of group spread ratios below their 97th percentile."""
+    return reports.trimmed_histogram(_reps(spark, folder), "group_spread_ratio")
+
+
+def most_dispersed_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Twelve groups with the highest price variation."""
+    return reports.most_dispersed_groups(_reps(spark, folder), 12)
+
+
+def category_dispersion(spark: SparkSession, folder: str) -> DataFrame:
+    """Eighteen categories with the highest mean group variation."""
+    return reports.category_dispersion(matched_listings(spark, folder), 18)
+
+
+def category_leader_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Store by category leader dominance matrix for the twenty most carried categories."""
+    cat = metrics.category_leader_dominance(matched_listings(spark, folder), "store")
+    return reports.category_leader_matrix(cat, 20)
+
+
+def dispersion_by_competition(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean group variation by priced rows per group."""
+    return reports.dispersion_by_competition(_reps(spark, folder))
+
+
+def city_price_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean and median price per city."""
+    return reports.city_price_summary(processed_listings(spark, folder))
+
+
+def city_price_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Box statistics per city below the global 95th percentile."""
+    return reports.city_price_distribution(processed_listings(spark, folder))
+
+
+def chain_by_city(spark: SparkSession, folder: str) -> DataFrame:
+    """The largest chain's mean price and priced rows per city."""
+    processed = processed_listings(spark, folder)
+    top = processed.where(F.col("store").isNotNull()).groupBy("store").count().orderBy(F.desc("count"), "store").limit(1)
+    return reports.chain_by_city(processed.join(top.select("store"), "store", "left_semi"), top.select("store").scalar())
+
+
+def explore_facets(spark: SparkSession, folder: str) -> DataFrame:
+    """Filter choices and price cap for listing exploration."""
+    return reports.explore_facets(processed_listings(spark, folder))
+
+
+def explore_listings(spark: SparkSession, folder: str) -> DataFrame:
+    """First 5,000 listings under the default price cap, no other filter."""
+    processed = processed_listings(spark, folder)
+    return reports.explore_listings(processed, cap=reports.price_cap(processed))
+
+
+def explore_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Summary and 60-bin histogram of listings under the default price cap."""
+    processed = processed_listings(spark, folder)
+    return reports.explore_summary(processed, cap=reports.price_cap(processed))
+
+
+def store_rankings(spark: SparkSession, folder: str) -> DataFrame:
+    """Stores and cities ranked by price leadership."""
+    return reports.store_rankings(metrics.store_scorecard(dispersed_listings(spark, folder)), "price_leadership_freq")
+
+
+def approx_price_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate global price quantiles."""
+    return reports.approx_price_quantiles(processed_listings(spark, folder))
+
+
+# Sources and sinks ---------------------------------------------------------
+
+def _run_root(spark: SparkSession, job: str) -> str:
+    """A fresh folder for one job's stored layers, under the session's warehouse."""
+    return f"{warehouse_dir(spark)}/{job}-{new_run_id()}"
+
+
+def layer_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Crawl files and rows per store and city, saved as a JSON document."""
+    report = crawl_files.layer_report(read_table(spark, folder, "listings"))
+    target = _run_root(spark, "layer_report")
+    report.coalesce(1).write.json(target)
+    return spark.read.schema(report.schema).json(target)
+
+
+def merge_crawl_by_id(spark: SparkSession, folder: str) -> DataFrame:
+    """First row per product id within each crawl file; rows without ids kept."""
+    return crawl_files.merge_crawl_by_id(read_table(spark, folder, "listings"), "all")
+
+
+def read_latest_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the processed layer as a snapshot, then read the newest committed one."""
+    root = _run_root(spark, "snapshots")
+    processed = processed_listings(spark, folder)
+    layers.write_snapshot(processed, root, runs.PROCESSED_LAYER, new_run_id())
+    latest = layers.read_latest_snapshot(spark, root, runs.PROCESSED_LAYER, PROCESSED)
+    return latest.select("run_id", "row_ord", "store", "city", "name", "price")
+
+
+def write_metric_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the seven metric tables of a run and count them back with declared schemas."""
+    root = _run_root(spark, "metrics")
+    run_id = new_run_id()
+    layers.write_tables(runs.metric_tables(matched_listings(spark, folder)), root, run_id)
+    back = layers.read_tables(spark, root, runs.METRIC_SCHEMAS, run_id)
+    counts = [(name, df.count()) for name, df in back.items()]
+    return spark.createDataFrame(counts, "table_name string, rows bigint")
+
+
+def write_analysis_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """One-row summary document of counts, dispersion, correlations and sync, also written as JSON."""
+    processed = processed_listings(spark, folder)
+    matched = materialize(match.match_products(processed).rows)
+    summary = runs.analysis_summary(processed, matched)
+    target = _run_root(spark, "summary")
+    summary.coalesce(1).write.json(target)
+    return spark.read.schema(summary.schema).json(target)
+
+
+def export_layer_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """CSV copy of the processed layer, all stores."""
+    target = _run_root(spark, "export") + "/processed_csv"
+    return layers.export_csv(processed_listings(spark, folder), target, None, overwrite=False)
+
+
+def analyse_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """Metric tables and summary of a run, written under one run id."""
+    processed = processed_listings(spark, folder)
+    matched = materialize(match.match_products(processed).rows)
+    return runs.analyse_prices(processed, matched, _run_root(spark, "analysis"), new_run_id())
+
+
+def full_price_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Load, clean, validate, match and analyse, every layer written under one run id."""
+    return runs.full_price_run(raw_listings(spark, folder), _run_root(spark, "run"))
+
+
+def reanalyse_latest(spark: SparkSession, folder: str) -> DataFrame:
+    """Store processed and matched layers, then recompute all metrics from the newest ones."""
+    root = _run_root(spark, "reanalysis")
+    runs.full_price_run(raw_listings(spark, folder), root, skip_analysis=True).collect()
+    return runs.reanalyse_latest(spark, root)
+
+
+def adjust_city_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """Processed prices scaled by each chain's city factor."""
+    processed = processed_listings(spark, folder)
+    factors = read_table(spark, folder, "price_factors")
+    return prices.adjust_prices(processed, factors).select("row_ord", "store", "city", "price", "factor", "price_adjusted")
+
+
+def parse_price_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Numeric value of every listing's price text."""
+    raw = read_table(spark, folder, "listings")
+    return raw.select("row_ord", F.col("price").alias("price_text"), parse_price_value(F.col("price")).alias("price_value"))
+
+
+def derive_product_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Derived product links, unwrapped image links and category labels of processed listings."""
+    processed = processed_listings(spark, folder)
+    base = F.regexp_extract(F.col("product_url"), r"^([A-Za-z][A-Za-z0-9+.-]*://[^/?#]+)", 1)
+    out = pages.derive_links(processed, base)
+    return out.select("row_ord", "store", "name", "product_id", "derived_url", "image_url_unwrapped", "category_label")
+
+
+# Extraction from captures ---------------------------------------------------
+
+def _captures(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "captures")
+
+
+def unwrap_payload_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Items of aliased and tiered payloads as compact JSON text."""
+    return cap.unwrap_items(_captures(spark, folder))
+
+
+def flatten_variant_products(spark: SparkSession, folder: str) -> DataFrame:
+    """One raw listing per variant of product-with-variants payloads."""
+    return cap.flatten_variants(_captures(spark, folder)).drop("currency")
+
+
+def flatten_unbranded_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Variant payloads under the second profile."""
+    return cap.flatten_unbranded_variants(_captures(spark, folder)).select(
+        "capture_id", "product_pos", "variant_pos", "product_id", "name", "price", "quantity", "category"
+    )
+
+
+def extract_tiered_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw listings from tiered-price items."""
+    return cap.extract_tiered_prices(_captures(spark, folder)).select(
+        "capture_id", "pos", "product_id", "name", "brand", "price", "sale_price", "quantity", "unit", "barcode",
+        "in_stock", "branch", "extra",
+    )
+
+
+def extract_discounted_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw listings from discount-style items."""
+    return cap.extract_discounted(_captures(spark, folder)).select(
+        "capture_id", "pos", "product_id", "name", "brand", "price", "sale_price", "barcode", "image_url", "in_stock",
+        "description",
+    )
+
+
+def extract_aliased_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw listings from search items with varying keys."""
+    return cap.extract_aliased(_captures(spark, folder)).select(
+        "capture_id", "pos", "name", "price", "brand", "category", "image_url"
+    )
+
+
+def harvest_nested_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Product-like objects found anywhere in nested JSON payloads."""
+    return cap.harvest_nested(_captures(spark, folder)).select(
+        "capture_id", "pos", "store", "city", "name", "price", "brand", "category"
+    )
+
+
+def extract_product_cards(spark: SparkSession, folder: str) -> DataFrame:
+    """Product cards from captured HTML pages."""
+    return pages.extract_cards(_captures(spark, folder)).select("capture_id", "pos", "store", "city", "name", "price", "category")
+
+
+def extract_id_cards(spark: SparkSession, folder: str) -> DataFrame:
+    """Cards with id product-item-N from captured HTML pages."""
+    return pages.extract_id_cards(_captures(spark, folder)).select("capture_id", "card", "name", "price", "image_url")
+
+
+def catalog_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Catalogue links one level below /catalog/."""
+    return pages.catalog_links(_captures(spark, folder), 1)
+
+
+def new_collection_handles(spark: SparkSession, folder: str) -> DataFrame:
+    """Sitemap collection handles a chain does not know yet."""
+    return pages.new_collection_handles(_captures(spark, folder), read_table(spark, folder, "known_handles"))
+
+
+def flatten_taxonomy(spark: SparkSession, folder: str) -> DataFrame:
+    """Category menu sections and subsections."""
+    return pages.flatten_taxonomy(_captures(spark, folder))
+
+
+def branches_for_cities(spark: SparkSession, folder: str) -> DataFrame:
+    """Branches matching each city the captures were taken in."""
+    caps = _captures(spark, folder)
+    cities = caps.select("city").where(F.col("city").isNotNull()).distinct()
+    return pages.branches_for_cities(caps, read_table(spark, folder, "city_aliases"), cities)
+
+
+def assign_item_categories(spark: SparkSession, folder: str) -> DataFrame:
+    """Tiered items assigned to the menu categories their tier ids name."""
+    caps = _captures(spark, folder)
+    return pages.assign_item_categories(caps, pages.flatten_taxonomy(caps))
+
+
+def merge_passes_by_name(spark: SparkSession, folder: str) -> DataFrame:
+    """Extracted rows merged across passes by lower-cased trimmed name."""
+    rows = extract.capture_listings(_captures(spark, folder))
+    merged = extract.merge_passes_by_name(rows)
+    return merged.select(
+        "store", "city", "name_key", "capture_id", "pass", "name", F.col("price").cast("double").alias("price")
+    )
+
+
+def extract_capture_listings(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw listings from all captures, merged and written as the partitioned raw layer."""
+    raw = extract.extract_raw_listings(_captures(spark, folder))
+    return layers.write_raw_layer(raw, _run_root(spark, "raw"), new_run_id())
+
+
+def raw_layer_partitions(spark: SparkSession, folder: str) -> DataFrame:
+    """Extracted raw listings written partitioned by run, store and city."""
+    rows = extract.capture_listings(_captures(spark, folder))
+    return layers.write_raw_layer(rows, _run_root(spark, "raw"), new_run_id())

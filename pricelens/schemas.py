@@ -67,3 +67,17 @@ MATCHED = T.StructType(
     ]
     + [T.StructField("rel_price_position", T.DoubleType())]
 )
+
+_SIMPLE_TYPES = {
+    "string": T.StringType(), "double": T.DoubleType(), "bigint": T.LongType(), "long": T.LongType(),
+    "int": T.IntegerType(), "boolean": T.BooleanType(), "timestamp": T.TimestampType(),
+}
+
+
+def ddl(spec: str) -> T.StructType:
+    """StructType of a flat 'name type, name type' list of simple types."""
+    fields = []
+    for part in spec.split(","):
+        name, typ = part.split()
+        fields.append(T.StructField(name, _SIMPLE_TYPES[typ]))
+    return T.StructType(fields)
