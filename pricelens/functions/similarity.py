@@ -37,22 +37,47 @@ def ratio(a: str, b: str) -> float:
     return 200.0 * lcs_length(a, b) / total
 
 
-def token_set_score(a: str, b: str) -> float:
-    """Token-set similarity of two names in 0..100.
-
-    With I the sorted shared tokens and A, B the shared tokens followed by
-    each side's sorted remaining tokens, the best of ratio(I, A),
-    ratio(I, B) and ratio(A, B).
-    """
+def _token_parts(a: str, b: str) -> tuple[str, str, str] | None:
+    """(I, A, B) of two names: sorted shared tokens, and I followed by each side's rest."""
     ta, tb = set(a.split()), set(b.split())
     if not ta or not tb:
-        return 0.0
+        return None
     shared = " ".join(sorted(ta & tb))
     rest_a = " ".join(sorted(ta - tb))
     rest_b = " ".join(sorted(tb - ta))
     full_a = (shared + " " + rest_a).strip() if shared else rest_a
     full_b = (shared + " " + rest_b).strip() if shared else rest_b
-    return max(ratio(shared, full_a), ratio(shared, full_b), ratio(full_a, full_b))
+    return shared, full_a, full_b
+
+
+def _prefix_ratio(prefix: str, whole: str) -> float:
+    """ratio(prefix, whole) where ``prefix`` starts ``whole``: its LCS is its own length."""
+    total = len(prefix) + len(whole)
+    return 200.0 * len(prefix) / total if total else 0.0
+
+
+def token_set_score(a: str, b: str, needed: float = 0.0) -> float:
+    """Token-set similarity of two names in 0..100.
+
+    With I the sorted shared tokens and A, B the shared tokens followed by
+    each side's sorted remaining tokens, the best of ratio(I, A),
+    ratio(I, B) and ratio(A, B). I starts both A and B, so the first two
+    need no LCS. When even the length bound of ratio(A, B) cannot reach
+    ``needed`` and neither closed form does, the LCS is skipped and the
+    returned value (below ``needed``) is only an upper bound.
+    """
+    parts = _token_parts(a, b)
+    if parts is None:
+        return 0.0
+    shared, full_a, full_b = parts
+    best = max(_prefix_ratio(shared, full_a), _prefix_ratio(shared, full_b))
+    la, lb = len(full_a), len(full_b)
+    bound = 200.0 * min(la, lb) / (la + lb) if la + lb else 0.0
+    if bound <= best:
+        return best
+    if best < needed and bound < needed:
+        return bound
+    return max(best, ratio(full_a, full_b))
 
 
 def pair_score(name_a: str, name_b: str, brand_a: str, brand_b: str, bonus: float) -> float:
@@ -78,11 +103,12 @@ def block_pairs(rows: list[tuple], bonus: float, threshold: float) -> Iterable[t
         for rb, sb, nb, bb in rows[i + 1:]:
             if not _eligible(sa, sb, na, nb):
                 continue
-            key = (na, nb)
+            extra = bonus if ba and ba == bb else 0.0
+            key = (na, nb, extra)
             base = cache.get(key)
             if base is None:
-                base = cache[key] = token_set_score(na, nb)
-            s = min(base + (bonus if ba and ba == bb else 0.0), 100.0)
+                base = cache[key] = token_set_score(na, nb, threshold - extra)
+            s = min(base + extra, 100.0)
             if s >= threshold:
                 yield ra, rb, s
 
@@ -108,11 +134,12 @@ def greedy_clusters(rows: list[tuple], bonus: float, threshold: float) -> list[t
             rb, sb, nb, bb = rows[j]
             if not _eligible(sa, sb, na, nb):
                 continue
-            key = (na, nb)
+            extra = bonus if ba and ba == bb else 0.0
+            key = (na, nb, extra)
             base = cache.get(key)
             if base is None:
-                base = cache[key] = token_set_score(na, nb)
-            s = min(base + (bonus if ba and ba == bb else 0.0), 100.0)
+                base = cache[key] = token_set_score(na, nb, threshold - extra)
+            s = min(base + extra, 100.0)
             if s >= threshold:
                 members.append((j, s))
         if not members:

@@ -21,7 +21,7 @@ from pricelens.config import DEFAULT, Params
 from pricelens.functions.ordering import with_global_position
 from pricelens.functions.similarity import block_pairs, greedy_clusters
 from pricelens.functions.text import block_category, has_key
-from pricelens.session import ship_library
+from pricelens.session import python_parallelism, ship_library
 
 EXACT = "exact"
 FUZZY = "fuzzy"
@@ -111,6 +111,19 @@ def _block_rows(pdf: pd.DataFrame) -> list[tuple]:
     ))
 
 
+def _by_block(rows: DataFrame):
+    """Rows grouped by block, spread over a fixed number of partitions.
+
+    A block holds at most ``block_cap`` rows, so one group's pandas frame is
+    bounded. The explicit repartition keeps AQE from merging the small (in
+    bytes) but Python-heavy shuffle into a single task; the grouping then
+    reuses this partitioning without another exchange.
+    """
+    spark = rows.sparkSession
+    ship_library(spark)
+    return rows.repartition(python_parallelism(spark), *BLOCK_KEYS).groupBy(*BLOCK_KEYS)
+
+
 PAIR_SCHEMA = "row_a long, row_b long, score double"
 CLUSTER_SCHEMA = (
     "block_category string, block_unit string, row_ord long, seed_row long, "
@@ -128,8 +141,7 @@ def name_similarity_pairs(processed: DataFrame, params: Params = DEFAULT) -> Dat
             {"row_a": "int64", "row_b": "int64", "score": "float64"}
         )
 
-    ship_library(processed.sparkSession)
-    return kept_block_rows(processed, params).groupBy(*BLOCK_KEYS).applyInPandas(pairs, PAIR_SCHEMA)
+    return _by_block(kept_block_rows(processed, params)).applyInPandas(pairs, PAIR_SCHEMA)
 
 
 def greedy_fuzzy_clusters(processed: DataFrame, params: Params = DEFAULT) -> DataFrame:
@@ -148,8 +160,7 @@ def greedy_fuzzy_clusters(processed: DataFrame, params: Params = DEFAULT) -> Dat
             {"row_ord": "int64", "seed_row": "int64", "match_confidence": "float64"}
         )
 
-    ship_library(processed.sparkSession)
-    return kept_block_rows(processed, params).groupBy(*BLOCK_KEYS).applyInPandas(cluster, CLUSTER_SCHEMA)
+    return _by_block(kept_block_rows(processed, params)).applyInPandas(cluster, CLUSTER_SCHEMA)
 
 
 @dataclass

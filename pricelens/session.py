@@ -38,14 +38,28 @@ def warehouse_dir(spark: SparkSession) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Cut lineage with a reliable checkpoint in the shared folder.
+    """Cut lineage by writing ``df`` as a Parquet table in the shared folder.
 
     Used where a result is read more than once and must not be recomputed
-    differently (ordering ids) or where a lost executor should not force
-    a long recomputation.
+    differently (ordering ids) or where a lost executor should not force a
+    long recomputation. One columnar write and a pruned, splittable read
+    back are cheaper than an RDD checkpoint, which recomputes the plan to
+    save it and stores Java-serialised rows.
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{shared_dir(spark)}/pricelens-stage-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def python_parallelism(spark: SparkSession) -> int:
+    """Partitions for Python-heavy stages: at least the shuffle partitions and the cores.
+
+    AQE sizes partitions by bytes, which says little about Python work per
+    row, so these stages repartition to this count explicitly.
+    """
+    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    return max(shuffle, spark.sparkContext.defaultParallelism)
 
 
 _SHIPPED: set[str] = set()
