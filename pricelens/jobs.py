@@ -33,14 +33,36 @@ def raw_listings(spark: SparkSession, folder: str) -> DataFrame:
     return load_raw_listings(read_table(spark, folder, "listings"))
 
 
+_LAYERS: dict[tuple, DataFrame] = {}
+
+
+def _layer_key(spark: SparkSession, folder: str, layer: str) -> tuple:
+    """Identity of a derived layer: the application, the input table's path, size and change time."""
+    path = f"{folder.rstrip('/')}/listings.parquet"
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    summary = fs.getContentSummary(p)
+    latest = max(s.getModificationTime() for s in fs.listStatus(p))
+    return (spark.sparkContext.applicationId, path, summary.getLength(), summary.getFileCount(), latest, layer)
+
+
+def _layer(spark: SparkSession, folder: str, layer: str, build) -> DataFrame:
+    """A derived layer, materialised once per session and input version, then reused."""
+    key = _layer_key(spark, folder, layer)
+    if key not in _LAYERS:
+        _LAYERS[key] = materialize(build())
+    return _LAYERS[key]
+
+
 def processed_listings(spark: SparkSession, folder: str) -> DataFrame:
-    """Processed listing layer, materialised once per call."""
-    return materialize(clean.clean_listings(raw_listings(spark, folder)))
+    """Processed listing layer, materialised once per session and input version."""
+    return _layer(spark, folder, "processed", lambda: clean.clean_listings(raw_listings(spark, folder)))
 
 
 def matched_listings(spark: SparkSession, folder: str) -> DataFrame:
-    """Matched listing layer, materialised once per call."""
-    return materialize(match.match_products(processed_listings(spark, folder)).rows)
+    """Matched listing layer, materialised once per session and input version."""
+    return _layer(spark, folder, "matched", lambda: match.match_products(processed_listings(spark, folder)).rows)
 
 
 def dispersed_listings(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,7 +91,7 @@ def drop_exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def dedup_store_product(spark: SparkSession, folder: str) -> DataFrame:
     """First row per (store, product id) after exact deduplication, with its listing position."""
     typed = clean.coerce_types(raw_listings(spark, folder))
-    kept = clean.dedup_by_key(clean.drop_exact_duplicates(typed)).select("row_ord", "store", "city", "product_id")
+    kept = clean.dedup_listings(typed).select("row_ord", "store", "city", "product_id")
     unkeyed = ~(F.col("product_id").isNotNull() & (F.col("product_id") != ""))
     return with_global_position(kept, [unkeyed, F.col("row_ord")], "listing_pos")
 
@@ -212,7 +234,7 @@ def brand_tiers(spark: SparkSession, folder: str) -> DataFrame:
 def tier_vs_volatility(spark: SparkSession, folder: str) -> DataFrame:
     """Premium flag against group price variation."""
     processed = processed_listings(spark, folder)
-    matched = materialize(match.match_products(processed).rows)
+    matched = matched_listings(spark, folder)
     return correlate.tier_vs_volatility(metrics.product_dispersion(matched), correlate.brand_tiers(processed))
 
 
@@ -277,8 +299,7 @@ def validate_listings(spark: SparkSession, folder: str) -> DataFrame:
 
 def overview_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Headline counts of listings, stores, cities, matched rows and groups."""
-    processed = processed_listings(spark, folder)
-    return reports.overview_counts(processed, materialize(match.match_products(processed).rows))
+    return reports.overview_counts(processed_listings(spark, folder), matched_listings(spark, folder))
 
 
 def listings_by_store(spark: SparkSession, folder: str) -> DataFrame:
@@ -416,9 +437,7 @@ def write_metric_tables(spark: SparkSession, folder: str) -> DataFrame:
 
 def write_analysis_summary(spark: SparkSession, folder: str) -> DataFrame:
     """One-row summary document of counts, dispersion, correlations and sync, also written as JSON."""
-    processed = processed_listings(spark, folder)
-    matched = materialize(match.match_products(processed).rows)
-    summary = runs.analysis_summary(processed, matched)
+    summary = runs.analysis_summary(processed_listings(spark, folder), matched_listings(spark, folder))
     target = _run_root(spark, "summary")
     summary.coalesce(1).write.json(target)
     return spark.read.schema(summary.schema).json(target)
@@ -432,8 +451,7 @@ def export_layer_csv(spark: SparkSession, folder: str) -> DataFrame:
 
 def analyse_prices(spark: SparkSession, folder: str) -> DataFrame:
     """Metric tables and summary of a run, written under one run id."""
-    processed = processed_listings(spark, folder)
-    matched = materialize(match.match_products(processed).rows)
+    processed, matched = processed_listings(spark, folder), matched_listings(spark, folder)
     return runs.analyse_prices(processed, matched, _run_root(spark, "analysis"), new_run_id())
 
 

@@ -80,10 +80,10 @@ def layer_report(listings: DataFrame) -> DataFrame:
         F.count_if(is_checkpoint_file(F.col(SOURCE_FILE))).alias("checkpoint"),
         F.sum("_n").alias("rows"),
     )
-    total = listings.agg(F.count(F.lit(1)).alias("_total"))
-    return pairs.crossJoin(F.broadcast(total)).select(
+    total = listings.agg(F.count(F.lit(1))).scalar()
+    return pairs.select(
         "store", "city", "files", "checkpoint", F.col("rows").cast("bigint").alias("rows"),
-        (F.col("rows") / F.col("_total")).alias("share"),
+        (F.col("rows") / total).alias("share"),
     )
 
 
@@ -99,14 +99,15 @@ def merge_crawl_by_id(listings: DataFrame, keep_unkeyed: str = "all") -> DataFra
         raise ValueError("keep_unkeyed must be 'all', 'none' or 'first'")
     cols = ["row_ord", SOURCE_FILE, "store", "city", "product_id", "name", "price"]
     keyed = has_key(F.col("product_id"))
+    row = F.struct(*[F.col(c) for c in cols])
     firsts = (
-        listings.where(keyed).groupBy(SOURCE_FILE, "product_id").agg(F.min("row_ord").alias("row_ord"))
-        .select("row_ord")
+        listings.where(keyed).groupBy(SOURCE_FILE, "product_id")
+        .agg(F.min_by(row, F.col("row_ord")).alias("_r")).select("_r.*")
     )
-    parts = [firsts]
+    rest = listings.where(~keyed).select(*cols)
+    if keep_unkeyed == "none":
+        return firsts
     if keep_unkeyed == "first":
-        parts.append(listings.where(~keyed).groupBy(SOURCE_FILE).agg(F.min("row_ord").alias("row_ord")).select("row_ord"))
-    kept = listings.join(parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1]), "row_ord", "left_semi")
-    if keep_unkeyed == "all":
-        kept = kept.unionByName(listings.where(~keyed))
-    return kept.select(*cols)
+        rest = rest.groupBy(SOURCE_FILE).agg(F.min_by(F.struct(*[F.col(c) for c in cols]), F.col("row_ord")).alias("_r"))
+        rest = rest.select("_r.*")
+    return firsts.unionByName(rest)
