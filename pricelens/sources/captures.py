@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pricelens.functions.prices import parse_price_text, strict_double
 from pricelens.functions.sizes import size_from_name
 from pricelens.functions.text import collapse_ws
-from pricelens.session import ship_library
+from pricelens.session import python_parallelism, ship_library
 
 CURRENCY = "PKR"
 
@@ -30,6 +30,17 @@ CURRENCY = "PKR"
 ITEM_ARRAY_KEYS = ["data", "items", "products", "results", "hits", "docs"]
 
 
+def spread_payloads(payloads: DataFrame) -> DataFrame:
+    """Payloads hashed by capture id over the Python parallelism, ready for ``mapInPandas``.
+
+    Parsing a page in Python costs far more than its bytes suggest, so the
+    work is spread explicitly rather than left to the input's file splits.
+    """
+    spark = payloads.sparkSession
+    ship_library(spark)
+    return payloads.repartition(python_parallelism(spark), "capture_id")
+
+
 def of_kind(captures: DataFrame, *kinds: str) -> DataFrame:
     """Captures of the given kinds."""
     return captures.where(F.col("kind").isin(list(kinds)))
@@ -396,7 +407,7 @@ def harvest_nested(captures: DataFrame, max_depth: int = 8) -> DataFrame:
                 {"capture_id": "int64", "pos": "int32", "price": "float64"}
             )
 
-    ship_library(captures.sparkSession)
-    found = of_kind(captures, "nested").select("capture_id", "body").mapInPandas(walk, NESTED_SCHEMA)
+    spread = spread_payloads(of_kind(captures, "nested").select("capture_id", "body"))
+    found = spread.mapInPandas(walk, NESTED_SCHEMA)
     caps = of_kind(captures, "nested").select("capture_id", "store", "city", "context")
     return found.join(caps, "capture_id").withColumn("category", F.coalesce("category", _text(F.col("context"))))
