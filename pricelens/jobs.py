@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pricelens.functions.ordering import with_global_position
 from pricelens.functions.text import clean_category
 from pricelens.functions.prices import parse_price_text as parse_price_value
-from pricelens.operators import clean, correlate, match, metrics, prices, reports, validate
+from pricelens.operators import clean, correlate, history, match, metrics, prices, reports, validate
 from pricelens.plans import runs
 from pricelens.schemas import PROCESSED
 from pricelens.session import materialize, warehouse_dir
@@ -598,3 +598,15 @@ def raw_layer_partitions(spark: SparkSession, folder: str) -> DataFrame:
     """Extracted raw listings written partitioned by run, store and city."""
     rows = extract.capture_listings(_captures(spark, folder))
     return layers.write_raw_layer(rows, _run_root(spark, "raw"), new_run_id())
+
+
+# Price history across crawls -------------------------------------------------
+
+def crawl_price_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Price change of each store product between consecutive crawls."""
+    return history.crawl_price_changes(read_table(spark, folder, "listings"))
+
+
+def late_rows_by_crawl(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows per crawl file scraped more than a day before the crawl."""
+    return history.late_rows_by_crawl(read_table(spark, folder, "listings"))
