@@ -387,8 +387,8 @@ def explore_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def store_rankings(spark: SparkSession, folder: str) -> DataFrame:
-    """Stores and cities ranked by price leadership."""
-    return reports.store_rankings(metrics.store_scorecard(dispersed_listings(spark, folder)), "price_leadership_freq")
+    """Stores and cities ranked by their price index, cheapest first."""
+    return reports.store_rankings(metrics.store_scorecard(dispersed_listings(spark, folder)), "avg_category_price_index")
 
 
 def approx_price_quantiles(spark: SparkSession, folder: str) -> DataFrame:

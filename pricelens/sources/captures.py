@@ -157,7 +157,7 @@ def flatten_unbranded_variants(captures: DataFrame) -> DataFrame:
         _text(name).alias("name"),
         price.alias("price"),
         F.when(~_is_default_title(vt), vt).alias("quantity"),
-        _text(F.col("context")).alias("category"),
+        F.col("context").alias("category"),
         "store", "city",
         _stock(F.col("v.available")).alias("in_stock"),
         F.try_element_at(F.col("p.images"), F.lit(1))["src"].alias("image_url"),
