@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -131,13 +132,21 @@ def write_raw_layer(df: DataFrame, root: str, run_id: str) -> DataFrame:
     rows) for what was written.
     """
     spark = df.sparkSession
-    if df.isEmpty():
-        return spark.createDataFrame([], "store string, city string, rows bigint")
-    out = df.withColumns({
-        "_store": F.col("store"), "_city": F.col("city"), "_scraped_at": F.col("scraped_at"), "run_id": F.lit(run_id),
-    })
-    target = f"{root.rstrip('/')}/raw"
-    out.write.mode("append").partitionBy("run_id", "store", "city").parquet(target)
+    # Kept for the emptiness test and the write, so the input plan runs once.
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        if df.isEmpty():
+            return spark.createDataFrame([], "store string, city string, rows bigint")
+        out = df.withColumns({
+            "_store": F.col("store"), "_city": F.col("city"), "_scraped_at": F.col("scraped_at"),
+            "run_id": F.lit(run_id),
+        })
+        target = f"{root.rstrip('/')}/raw"
+        # Rebalance on the partition columns: each (store, city) folder gets few
+        # files, and AQE still splits a (store, city) holding a large share of rows.
+        out.hint("rebalance", "store", "city").write.mode("append").partitionBy("run_id", "store", "city").parquet(target)
+    finally:
+        df.unpersist()
     back = spark.read.parquet(target).where(F.col("run_id") == run_id)
     return back.groupBy(F.col("_store").alias("store"), F.col("_city").alias("city")).agg(
         F.count(F.lit(1)).alias("rows")
