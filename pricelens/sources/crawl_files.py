@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricelens.functions.ordering import with_global_position
 from pricelens.functions.text import has_key, null_words_to_null
 from pricelens.schemas import RAW_TEXT, RAW_TEXT_COLUMNS
 
@@ -40,31 +41,77 @@ def load_raw_listings(listings: DataFrame) -> DataFrame:
     return rows.select(*cols)
 
 
+def union_sources(*frames: DataFrame) -> DataFrame:
+    """Bag union by column name; columns missing from a frame are null."""
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out
+
+
+def _first_line(spark: SparkSession, path: str) -> str:
+    """Header line of a text file, read through the Hadoop file system."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(fs.open(p), "UTF-8"))
+    try:
+        return (reader.readLine() or "").lstrip("\ufeff")
+    finally:
+        reader.close()
+
+
+def crawl_csv_files(spark: SparkSession, root: str) -> list[str]:
+    """CSV crawl files under ``root`` (recursively), checkpoint files left out, in name order."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(root)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        return []
+    found = []
+    it = fs.listFiles(p, True)
+    while it.hasNext():
+        path = it.next().getPath()
+        name = path.getName()
+        if name.endswith(".csv") and CHECKPOINT_MARK not in name:
+            found.append(path.toString())
+    return sorted(found)
+
+
 def read_crawl_csv(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """Crawl CSV files as raw text rows with their file name.
+    """Crawl CSV files as raw text rows with their file name and listing order.
 
-    Each file is read on its own with its own header and the parts are
-    unioned by column name, since files of different chains may order or
-    omit columns differently. Quoted line breaks stay inside their field.
-    Row order is file order, then position in the file.
+    Files are grouped by header line and each group is read in one pass with
+    its own header, then the groups are unioned by column name: one read of
+    files with different column orders would bind columns by position.
+    Quoted line breaks stay inside their field; unreadable files are
+    skipped. ``row_ord`` follows file name order, then position in the file.
     """
+    if not paths:
+        return spark.createDataFrame([], RAW_TEXT.add(SOURCE_FILE, "string"))
+    groups: dict[str, list[str]] = {}
+    for path in sorted(paths):
+        groups.setdefault(_first_line(spark, path), []).append(path)
     parts = []
-    for p in sorted(paths):
+    for files in groups.values():
         df = (
             spark.read.option("header", True).option("multiLine", True).option("escape", '"')
-            .option("inferSchema", False).option("encoding", "UTF-8").csv(p)
+            .option("inferSchema", False).option("encoding", "UTF-8").option("ignoreCorruptFiles", True)
+            .csv(files)
         )
-        df = df.toDF(*[c.lstrip("﻿") for c in df.columns])
-        parts.append(df.withColumn(SOURCE_FILE, F.lit(p)))
-    if not parts:
-        return spark.createDataFrame([], RAW_TEXT.add(SOURCE_FILE, "string"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p, allowMissingColumns=True)
-    if "row_ord" not in out.columns:
-        # Files are single splits under multiLine, so this id follows file order.
-        out = out.withColumn("row_ord", F.monotonically_increasing_id())
-    return out
+        df = df.toDF(*[c.lstrip("\ufeff") for c in df.columns])
+        # A multi-line CSV file is never split, so this id rises with the position in the file.
+        parts.append(df.select("*", F.col("_metadata.file_path").alias(SOURCE_FILE),
+                               F.monotonically_increasing_id().alias("_pos")))
+    rows = union_sources(*parts)
+    if "row_ord" in rows.columns:
+        return rows.drop("_pos")
+    return with_global_position(rows, [F.col(SOURCE_FILE), F.col("_pos")], "row_ord").drop("_pos")
+
+
+def read_raw_dir(spark: SparkSession, root: str) -> DataFrame:
+    """Raw listing table of every crawl CSV under ``root``; no files give an empty table."""
+    return load_raw_listings(read_crawl_csv(spark, crawl_csv_files(spark, root)))
 
 
 def layer_report(listings: DataFrame) -> DataFrame:

@@ -107,6 +107,23 @@ def test_read_crawl_csv_per_header(spark, scratch_dir):
     assert rows["s2"].product_id == "0012" and rows["s2"].name is None
 
 
+def test_read_raw_dir_skips_checkpoints_and_orders_rows(spark, scratch_dir):
+    # made-up crawl folder: two chains, one checkpoint copy, one unreadable file
+    os.makedirs(os.path.join(scratch_dir, "raw", "s1"))
+    os.makedirs(os.path.join(scratch_dir, "raw", "s2"))
+    with open(os.path.join(scratch_dir, "raw", "s1", "s1_c_20260201T020000.csv"), "w", encoding="utf-8") as fh:
+        fh.write("store,city,name,price,_helper\ns1,c,a,NA,x\ns1,c,b,2,y\n")
+    with open(os.path.join(scratch_dir, "raw", "s1", "s1_c_20260201T020000_ckpt.csv"), "w", encoding="utf-8") as fh:
+        fh.write("store,city,name,price\ns1,c,a,1\n")
+    with open(os.path.join(scratch_dir, "raw", "s2", "s2_c_20260201T020000.csv"), "w", encoding="utf-8") as fh:
+        fh.write("price,name,store,city\n3,z,s2,c\n")
+    df = crawl_files.read_raw_dir(spark, os.path.join(scratch_dir, "raw"))
+    rows = [(r.row_ord, r.store, r.name, r.price) for r in df.orderBy("row_ord").collect()]
+    assert rows == [(1, "s1", "a", None), (2, "s1", "b", "2"), (3, "s2", "z", "3")]
+    assert "_helper" not in df.columns
+    assert crawl_files.read_raw_dir(spark, os.path.join(scratch_dir, "missing")).count() == 0
+
+
 def test_layer_report_counts_files(spark):
     df = spark.createDataFrame(
         [(1, "s", "c", "f1.csv"), (2, "s", "c", "f1.csv"), (3, "s", "c", "f1_ckpt.csv"), (4, "t", "c", "g.csv")],
