@@ -86,3 +86,29 @@ def ship_library(spark: SparkSession) -> None:
     archive = shutil.make_archive(base, "zip", root_dir=os.path.dirname(pkg), base_dir=os.path.basename(pkg))
     sc.addPyFile(archive)
     _SHIPPED.add(app)
+
+
+def scale_settings(input_bytes: int, cores: int, partition_bytes: int = 128 << 20) -> dict[str, str]:
+    """Spark SQL settings sized for a given input volume and core count.
+
+    Shuffle partitions aim at ``partition_bytes`` of input each (and at
+    least three waves of the cores), scan splits are the same size, and AQE
+    coalesces small partitions, splits skewed joins and broadcasts only
+    sides measured below the threshold at run time.
+    """
+    partitions = max(3 * cores, -(-input_bytes // partition_bytes))
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": str(64 << 20),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+    }
+
+
+def apply_settings(spark: SparkSession, settings: dict[str, str]) -> None:
+    """Set runtime SQL settings on a running session."""
+    for key, value in settings.items():
+        spark.conf.set(key, value)

@@ -143,3 +143,12 @@ def test_merge_crawl_by_id_policies(spark):
     assert kept("all") == [1, 3, 4, 5] and kept("none") == [1, 5] and kept("first") == [1, 3, 5]
     with pytest.raises(ValueError):
         crawl_files.merge_crawl_by_id(df, "some")
+
+
+def test_scale_settings_size_partitions():
+    from pricelens.session import scale_settings
+
+    big = scale_settings(100 * 2**40, 8000)
+    assert int(big["spark.sql.shuffle.partitions"]) == 819200
+    assert scale_settings(10**6, 8)["spark.sql.shuffle.partitions"] == "24"
+    assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
