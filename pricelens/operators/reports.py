@@ -273,6 +273,7 @@ def approx_price_quantiles(
         F.percentile_approx("price", F.array(*[F.lit(p) for p in probs]), accuracy).alias("_v"),
         F.count("price").alias("n"),
     )
+    values = F.coalesce(F.col("_v").cast("array<double>"), F.array_repeat(F.lit(None).cast("double"), len(probs)))
     return row.select(
-        F.posexplode(F.arrays_zip(F.array(*[F.lit(p) for p in probs]).alias("p"), F.col("_v").alias("v"))), "n"
-    ).select(F.col("col.p").alias("p"), F.col("col.v").cast("double").alias("value"), "n")
+        F.posexplode(F.arrays_zip(F.array(*[F.lit(p) for p in probs]).alias("p"), values.alias("v"))), "n"
+    ).select(F.col("col.p").alias("p"), F.col("col.v").alias("value"), "n")
