@@ -24,8 +24,3 @@ def parse_price_text(c: Column) -> Column:
     s = F.regexp_replace(c, ",", "")
     num = F.regexp_extract(s, r"([0-9]+(\.[0-9]+)?)", 1)
     return F.when(num != "", num.try_cast("double"))
-
-
-def positive(c: Column) -> Column:
-    """The value where it is above zero, else null."""
-    return F.when(c > 0, c)

@@ -80,14 +80,6 @@ def token_set_score(a: str, b: str, needed: float = 0.0) -> float:
     return max(best, ratio(full_a, full_b))
 
 
-def pair_score(name_a: str, name_b: str, brand_a: str, brand_b: str, bonus: float) -> float:
-    """Name score plus a bonus for the same non-empty brand, capped at 100."""
-    s = token_set_score(name_a, name_b)
-    if brand_a and brand_a == brand_b:
-        s += bonus
-    return min(s, 100.0)
-
-
 def _eligible(store_a, store_b, name_a: str, name_b: str) -> bool:
     return store_a is not None and store_b is not None and store_a != store_b and bool(name_a) and bool(name_b)
 

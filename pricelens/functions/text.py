@@ -54,11 +54,6 @@ def block_category(c: Column) -> Column:
     return strip_ws(F.lower(F.coalesce(c, F.lit(""))))
 
 
-def is_blank(c: Column) -> Column:
-    """True for null or empty text."""
-    return c.isNull() | (c == "")
-
-
 def has_key(c: Column) -> Column:
     """True where a product id is present (neither null nor empty)."""
     return c.isNotNull() & (c != "")
