@@ -292,3 +292,30 @@ def scorecard(matched: pd.DataFrame) -> pd.DataFrame:
             "price_leadership_freq": float(np.mean(lead)),
         })
     return pd.DataFrame(out)
+
+
+def similar_pairs(processed: pd.DataFrame) -> set[tuple[int, int, float]]:
+    """All (row_a, row_b, score) pairs of kept blocks, a before b, scoring at least 85."""
+    df = processed.copy()
+    df["_unkeyed"] = [is_missing(p) or p == "" for p in df["product_id"]]
+    cand = df[df["brand_clean"].ne("") & df["quantity"].notna() & df["unit"].notna()]
+    exact = set()
+    for _, g in cand.groupby(["brand_clean", "quantity", "unit"]):
+        if g["store"].dropna().nunique() >= 2:
+            exact.update(g["row_ord"])
+    rest = df[~df["row_ord"].isin(exact)].copy()
+    rest["_bc"] = [c.strip().lower() for c in rest["category"]]
+    out = set()
+    for _, g in rest.groupby(["_bc", rest["unit"].fillna("\x00null")], dropna=False):
+        if not 2 <= len(g) <= 400:
+            continue
+        rows = list(g.sort_values(["_unkeyed", "row_ord"]).itertuples(index=False))
+        for i, a in enumerate(rows):
+            for b in rows[i + 1:]:
+                if a.store is None or b.store is None or a.store == b.store or not a.name_clean or not b.name_clean:
+                    continue
+                s = token_set(a.name_clean, b.name_clean) + (10 if a.brand_clean and a.brand_clean == b.brand_clean else 0)
+                s = min(s, 100.0)
+                if s >= 85:
+                    out.add((a.row_ord, b.row_ord, round(s, 9)))
+    return out

@@ -98,3 +98,9 @@ def test_relative_position_averages_one(layers):
     _, matched, _ = layers
     pdf = matched.where("price is not null").groupBy("match_group_id").avg("rel_price_position").toPandas()
     assert all(abs(v - 1.0) < 1e-9 for v in pdf.iloc[:, 1])
+
+
+def test_name_similarity_pairs_match_model(layers):
+    processed, _, _ = layers
+    got = {(r.row_a, r.row_b, round(r.score, 9)) for r in match.name_similarity_pairs(processed).collect()}
+    assert got == model.similar_pairs(processed.toPandas())
