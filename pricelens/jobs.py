@@ -209,6 +209,11 @@ def weighted_leader_dominance(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.weighted_leader_dominance(matched_listings(spark, folder))
 
 
+def unit_price_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Unit-price index per store and city against group median unit prices."""
+    return metrics.unit_price_index(matched_listings(spark, folder))
+
+
 def category_leader_dominance(spark: SparkSession, folder: str) -> DataFrame:
     """Leader dominance per store and category."""
     return metrics.category_leader_dominance(matched_listings(spark, folder), "store")

@@ -164,3 +164,14 @@ def test_product_dispersion_single_price(spark):
     assert r.std_price is None and r.cv is None and r.price_range == 0.0 and r.iqr_price == 0.0
     assert r.spread_ratio == 1.0 and r.n_stores == 1
     assert not math.isnan(r.mean_price)
+
+
+def test_unit_price_index(spark):
+    df = spark.createDataFrame(
+        [(1, "a", "x", "G1", 10.0), (2, "b", "x", "G1", 20.0), (3, "b", "x", "G1", 30.0), (4, "a", "x", "G2", None),
+         (5, "a", "y", "G2", 5.0), (6, None, "x", "G2", 15.0)],
+        "row_ord long, store string, city string, match_group_id string, price_per_unit double",
+    )
+    idx = {(r.store, r.city): (r.unit_price_index, r.rows) for r in metrics.unit_price_index(df).collect()}
+    # group medians: G1 20, G2 10
+    assert idx == {("a", "x"): (0.5, 1), ("b", "x"): (1.25, 2), ("a", "y"): (0.5, 1)}
