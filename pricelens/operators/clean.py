@@ -164,9 +164,11 @@ def flag_outliers(df: DataFrame, params: Params = DEFAULT, exact: bool = True) -
     group, joined back on the group key; the join side is small and AQE
     broadcasts it when its measured size allows.
     """
-    priced = df.where(F.col("price").isNotNull() & F.col("store").isNotNull())
+    # No filter before the aggregate: the aggregates skip null prices, a null
+    # store never joins back, and an unfiltered plan lets Spark reuse the
+    # deduplication shuffle the rows themselves come from.
     stats = (
-        priced.groupBy("store", "category")
+        df.groupBy("store", "category")
         .agg(
             F.count("price").alias("_n"),
             F.avg("price").alias("_mean"),
