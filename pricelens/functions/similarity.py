@@ -37,9 +37,10 @@ def ratio(a: str, b: str) -> float:
     return 200.0 * lcs_length(a, b) / total
 
 
-def _token_parts(a: str, b: str) -> tuple[str, str, str] | None:
+def _token_parts(a: str, b: str, ta: frozenset | None = None, tb: frozenset | None = None) -> tuple[str, str, str] | None:
     """(I, A, B) of two names: sorted shared tokens, and I followed by each side's rest."""
-    ta, tb = set(a.split()), set(b.split())
+    ta = set(a.split()) if ta is None else ta
+    tb = set(b.split()) if tb is None else tb
     if not ta or not tb:
         return None
     shared = " ".join(sorted(ta & tb))
@@ -56,7 +57,7 @@ def _prefix_ratio(prefix: str, whole: str) -> float:
     return 200.0 * len(prefix) / total if total else 0.0
 
 
-def token_set_score(a: str, b: str, needed: float = 0.0) -> float:
+def token_set_score(a: str, b: str, needed: float = 0.0, ta: frozenset | None = None, tb: frozenset | None = None) -> float:
     """Token-set similarity of two names in 0..100.
 
     With I the sorted shared tokens and A, B the shared tokens followed by
@@ -64,9 +65,10 @@ def token_set_score(a: str, b: str, needed: float = 0.0) -> float:
     ratio(I, B) and ratio(A, B). I starts both A and B, so the first two
     need no LCS. When even the length bound of ratio(A, B) cannot reach
     ``needed`` and neither closed form does, the LCS is skipped and the
-    returned value (below ``needed``) is only an upper bound.
+    returned value (below ``needed``) is only an upper bound. ``ta`` and
+    ``tb`` are the names' token sets when the caller has them already.
     """
-    parts = _token_parts(a, b)
+    parts = _token_parts(a, b, ta, tb)
     if parts is None:
         return 0.0
     shared, full_a, full_b = parts
@@ -90,7 +92,8 @@ def block_pairs(rows: list[tuple], bonus: float, threshold: float) -> Iterable[t
     ``rows`` are (row_ord, store, name_clean, brand_clean), already sorted
     in listing order. Stores are compared before names are scored.
     """
-    cache: dict[tuple[str, str], float] = {}
+    cache: dict[tuple[str, str, float], float] = {}
+    tokens = {r[2]: frozenset(r[2].split()) for r in rows}
     for i, (ra, sa, na, ba) in enumerate(rows):
         for rb, sb, nb, bb in rows[i + 1:]:
             if not _eligible(sa, sb, na, nb):
@@ -99,7 +102,7 @@ def block_pairs(rows: list[tuple], bonus: float, threshold: float) -> Iterable[t
             key = (na, nb, extra)
             base = cache.get(key)
             if base is None:
-                base = cache[key] = token_set_score(na, nb, threshold - extra)
+                base = cache[key] = token_set_score(na, nb, threshold - extra, tokens[na], tokens[nb])
             s = min(base + extra, 100.0)
             if s >= threshold:
                 yield ra, rb, s
@@ -114,7 +117,8 @@ def greedy_clusters(rows: list[tuple], bonus: float, threshold: float) -> list[t
     nobody stay unassigned.
     """
     assigned = [False] * len(rows)
-    cache: dict[tuple[str, str], float] = {}
+    cache: dict[tuple[str, str, float], float] = {}
+    tokens = {r[2]: frozenset(r[2].split()) for r in rows}
     out: list[tuple[int, int, float]] = []
     for i, (ra, sa, na, ba) in enumerate(rows):
         if assigned[i]:
@@ -130,7 +134,7 @@ def greedy_clusters(rows: list[tuple], bonus: float, threshold: float) -> list[t
             key = (na, nb, extra)
             base = cache.get(key)
             if base is None:
-                base = cache[key] = token_set_score(na, nb, threshold - extra)
+                base = cache[key] = token_set_score(na, nb, threshold - extra, tokens[na], tokens[nb])
             s = min(base + extra, 100.0)
             if s >= threshold:
                 members.append((j, s))
