@@ -5,8 +5,9 @@ tables (``listings``, ``captures``, ``city_aliases``, ``price_factors``,
 ``known_handles``) and returns a DataFrame. They chain the library's
 operators the way a scheduled run would and select the documented output
 columns. Shared intermediate layers (the processed and matched listings)
-are materialised in the session's checkpoint folder, so later stages read
-them back instead of recomputing their lineage.
+are materialised in the session's checkpoint folder once per session and
+version of the input table, so later jobs read them back instead of
+recomputing their lineage.
 """
 
 from __future__ import annotations
@@ -15,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelens.functions.ordering import with_global_position
-from pricelens.functions.text import clean_category
 from pricelens.functions.prices import parse_price_text as parse_price_value
+from pricelens.functions.text import clean_category
 from pricelens.operators import clean, correlate, history, match, metrics, prices, reports, validate
 from pricelens.plans import runs
 from pricelens.schemas import PROCESSED
