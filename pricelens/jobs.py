@@ -21,7 +21,7 @@ from pricelens.functions.text import clean_category
 from pricelens.operators import clean, correlate, history, match, metrics, prices, reports, validate
 from pricelens.plans import runs
 from pricelens.schemas import PROCESSED
-from pricelens.session import materialize, warehouse_dir
+from pricelens.session import materialize, release_stages, warehouse_dir
 from pricelens.sources import captures as cap
 from pricelens.sources import crawl_files, extract, layers, pages
 from pricelens.sources.crawl_files import load_raw_listings
@@ -29,6 +29,12 @@ from pricelens.sources.layers import new_run_id
 from pricelens.tables import read_table
 
 
+def release_layers(spark: SparkSession) -> int:
+    """Forget the session's cached layers and delete the stage tables behind them."""
+    _LAYERS.clear()
+    return release_stages(spark)
+
+
 def raw_listings(spark: SparkSession, folder: str) -> DataFrame:
     """Raw listing table of the folder's crawl rows."""
     return load_raw_listings(read_table(spark, folder, "listings"))

@@ -49,9 +49,30 @@ def materialize(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     path = f"{shared_dir(spark)}/pricelens-stage-{uuid.uuid4().hex}"
     df.write.parquet(path)
+    _STAGES.append(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+_STAGES: list[str] = []
+
+
+def release_stages(spark: SparkSession) -> int:
+    """Delete the stage tables this process wrote with :func:`materialize`.
+
+    Only folders created here are removed. DataFrames read from them must
+    not be used afterwards; returns how many folders were deleted.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    done = 0
+    while _STAGES:
+        p = jvm.org.apache.hadoop.fs.Path(_STAGES.pop())
+        fs = p.getFileSystem(conf)
+        if fs.exists(p) and fs.delete(p, True):
+            done += 1
+    return done
+
+
 def python_parallelism(spark: SparkSession) -> int:
     """Partitions for Python-heavy stages: at least the shuffle partitions and the cores.
 

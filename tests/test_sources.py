@@ -152,3 +152,21 @@ def test_scale_settings_size_partitions():
     assert int(big["spark.sql.shuffle.partitions"]) == 819200
     assert scale_settings(10**6, 8)["spark.sql.shuffle.partitions"] == "24"
     assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
+
+
+def test_release_stages_removes_only_stage_tables(spark, scratch_dir):
+    import glob as _glob
+
+    from pricelens.jobs import release_layers
+    from pricelens.session import materialize, release_stages, shared_dir
+
+    keep = os.path.join(scratch_dir, "keep")
+    spark.range(3).write.parquet(keep)
+    release_layers(spark)
+    staged = materialize(spark.range(5))
+    assert staged.count() == 5
+    folder = shared_dir(spark).removeprefix("file:")
+    assert _glob.glob(os.path.join(folder, "pricelens-stage-*"))
+    assert release_stages(spark) == 1
+    assert not _glob.glob(os.path.join(folder, "pricelens-stage-*"))
+    assert os.path.isdir(keep)
