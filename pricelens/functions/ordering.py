@@ -79,3 +79,35 @@ def _prefix_sum(df: DataFrame, order: str, weight: str, out: str) -> DataFrame:
         .withColumn(out, F.coalesce(F.col("_boff"), F.lit(0)) + F.coalesce(F.sum(weight).over(w), F.lit(0)))
         .drop("_bkt", "_boff")
     )
+
+
+def with_average_ranks(df: DataFrame, values: list[str], outs: list[str]) -> DataFrame:
+    """Add global average ranks of several numeric columns in one numbering pass.
+
+    The distinct values of all columns, tagged by column, are numbered
+    together by (column, value); a value's rank in its own column is its
+    prefix sum of ties minus the rows of the columns numbered before it.
+    Rows with a null value get a null rank for that column.
+    """
+    parts = [
+        df.where(F.col(v).isNotNull()).groupBy(v).agg(F.count(F.lit(1)).alias("_ties"))
+        .select(F.lit(i).alias("_k"), F.col(v).cast("double").alias("_v"), "_ties")
+        for i, v in enumerate(values)
+    ]
+    counts = parts[0]
+    for p in parts[1:]:
+        counts = counts.unionByName(p)
+    pos = with_global_position(counts, [F.col("_k"), F.col("_v")], "_vpos")
+    ranked = _prefix_sum(pos, "_vpos", "_ties", "_below")
+    before = counts.groupBy("_k").agg(F.sum("_ties").alias("_n")).select(
+        "_k", F.coalesce(F.sum("_n").over(Window.orderBy("_k").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+        .alias("_prev")
+    )
+    ranked = ranked.join(F.broadcast(before), "_k").select(
+        "_k", "_v", (F.col("_below") - F.col("_prev") + (F.col("_ties") + 1) / 2.0).alias("_rank")
+    )
+    out = df
+    for i, (v, o) in enumerate(zip(values, outs)):
+        r = ranked.where(F.col("_k") == i).select(F.col("_v").alias(f"_v{i}"), F.col("_rank").alias(o))
+        out = out.join(r, F.col(v).cast("double") == F.col(f"_v{i}"), "left").drop(f"_v{i}")
+    return out

@@ -6,11 +6,12 @@ from __future__ import annotations
 import math
 import os
 
+import numpy as np
 import pandas as pd
 import pytest
 
 import model
-from pricelens.operators import clean, match, metrics
+from pricelens.operators import clean, correlate, match, metrics
 from pricelens.session import materialize
 from pricelens.sources.crawl_files import load_raw_listings
 
@@ -104,3 +105,24 @@ def test_name_similarity_pairs_match_model(layers):
     processed, _, _ = layers
     got = {(r.row_a, r.row_b, round(r.score, 9)) for r in match.name_similarity_pairs(processed).collect()}
     assert got == model.similar_pairs(processed.toPandas())
+
+
+def test_correlations_match_pandas(layers):
+    _, matched, _ = layers
+    dispersed = metrics.product_dispersion(matched)
+    rows = correlate.size_vs_dispersion(dispersed).collect()
+    pdf = dispersed.select("quantity", "cv").toPandas().dropna()
+    assert len(rows) == (1 if len(pdf) > 10 else 0)
+    if rows:
+        r = rows[0]
+        assert r.n == len(pdf)
+        assert abs(r.pearson_r - np.corrcoef(pdf["quantity"], pdf["cv"])[0, 1]) <= 1.01e-4
+        assert abs(r.spearman_r - np.corrcoef(pdf["quantity"].rank(), pdf["cv"].rank())[0, 1]) <= 1.01e-4
+    groups = matched.toPandas().groupby("match_group_id").agg(
+        n=("store", "nunique"), spread=("price", lambda s: s.max() - s.min())
+    ).dropna()
+    rows = correlate.competition_vs_spread(matched).collect()
+    assert len(rows) == (1 if len(groups) > 10 else 0)
+    if rows and rows[0].spearman_r is not None:
+        r = rows[0]
+        assert abs(r.spearman_r - np.corrcoef(groups["n"].rank(), groups["spread"].rank())[0, 1]) <= 1.01e-4
