@@ -74,13 +74,19 @@ def _one_row_struct(df: DataFrame, name: str) -> F.Column:
     return df.select(F.struct(*df.columns).alias(name)).limit(1).scalar().alias(name)
 
 
-def analysis_summary(processed: DataFrame, matched: DataFrame, params: Params = DEFAULT) -> DataFrame:
-    """One-row nested summary of a run: counts, dispersion figures, correlations and sync."""
+def analysis_summary(
+    processed: DataFrame, matched: DataFrame, params: Params = DEFAULT, store_sync: DataFrame | None = None,
+) -> DataFrame:
+    """One-row nested summary of a run: counts, dispersion figures, correlations and sync.
+
+    ``store_sync`` is the run's stored store-pair table when it has been
+    written already; otherwise it is computed.
+    """
     dispersed = metrics.product_dispersion(matched)
     reps = reports.group_representatives(matched)
     counts = reports.overview_counts(processed, matched)
     kpis = reports.dispersion_kpis(reps)
-    sync = correlate.sync_score(correlate.store_price_sync(matched))
+    sync = correlate.sync_score(store_sync if store_sync is not None else correlate.store_price_sync(matched))
     tiers = correlate.brand_tiers(processed, params)
     parts = {
         "size_vs_dispersion": correlate.size_vs_dispersion(dispersed, params),
@@ -98,7 +104,10 @@ def analysis_summary(processed: DataFrame, matched: DataFrame, params: Params =
 def analyse_prices(processed: DataFrame, matched: DataFrame, root: str, run_id: str, params: Params = DEFAULT) -> DataFrame:
     """Write the metric tables and the JSON summary of a run; returns (table_name, rows)."""
     written = write_tables(metric_tables(matched), root, run_id)
-    summary = analysis_summary(processed, matched, params)
+    stored_sync = processed.sparkSession.read.schema(METRIC_SCHEMAS["cross_store_sync"]).parquet(
+        f"{root.rstrip('/')}/cross_store_sync/run_id={run_id}"
+    )
+    summary = analysis_summary(processed, matched, params, stored_sync)
     summary.coalesce(1).write.mode("error").json(f"{root.rstrip('/')}/{SUMMARY_TABLE}/run_id={run_id}")
     spark = processed.sparkSession
     return written.unionByName(spark.createDataFrame([(SUMMARY_TABLE, 1)], "table_name string, rows bigint"))
