@@ -175,3 +175,20 @@ def test_capture_listings_on_test_tables(spark, small_dir):
     assert raw.where("currency <> 'PKR' or store is null or name is null").count() == 0
     dup = raw.where("product_id is not null and product_id <> ''").groupBy("store", "city", "branch", "product_id").count()
     assert dup.where("count > 1").count() == 0
+
+
+def test_derive_links(spark):
+    # made-up listing rows with a proxied image address encoded twice
+    rows = [
+        ("Malt Drinks & Juices 1L", "77", "https://cdn.shop.example/_next/image?url=https%253A%252F%252Fimg.example%252Fa.jpg&w=64",
+         "https://shop.example/catalog/malt-drinks-12"),
+        ("  Tea  ", "5", "https://img.example/b.jpg", "https://shop.example/product/"),
+    ]
+    df = spark.createDataFrame(rows, "name string, product_id string, image_url string, product_url string")
+    out = pages.derive_links(df, "https://shop.example").collect()
+    assert out[0].derived_url == "https://shop.example/product/malt-drinks-juices-1l-77"
+    assert out[0].image_url_unwrapped == "https://img.example/a.jpg"
+    assert out[0].category_label == "Malt Drinks"
+    assert out[1].derived_url == "https://shop.example/product/tea-5"
+    assert out[1].image_url_unwrapped == "https://img.example/b.jpg"
+    assert out[1].category_label == "Product"
