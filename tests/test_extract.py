@@ -192,3 +192,20 @@ def test_derive_links(spark):
     assert out[1].derived_url == "https://shop.example/product/tea-5"
     assert out[1].image_url_unwrapped == "https://img.example/b.jpg"
     assert out[1].category_label == "Product"
+
+
+def test_assign_item_categories(spark):
+    items = [
+        {"id": 1, "active": True, "available_stock": 5, "url": "u1", "tier1Id": 10, "tier2Id": 10, "tier3Id": 11,
+         "tier4Id": None},
+        {"id": 2, "active": False, "available_stock": 5, "url": "u2", "tier1Id": 10},
+        {"id": 3, "active": True, "available_stock": 0, "url": "u3", "tier1Id": 10},
+        {"id": 4, "active": True, "available_stock": 2, "url": "", "tier1Id": 10},
+        {"id": 5, "active": True, "available_stock": 2, "url": "u5", "tier1Id": 99},
+    ]
+    body = json.dumps({"data": items})
+    caps = captures(spark, [(1, {"kind": "tiered", "body": body, "branch": "7"}),
+                            (2, {"kind": "tiered", "body": body, "branch": "7"})])
+    cats = spark.createDataFrame([(10, "Dairy"), (11, "Milk"), (10, "Dairy")], "category_id long, name string")
+    out = sorted(tuple(r) for r in pages.assign_item_categories(caps, cats).collect())
+    assert out == [("7", 1, 10, "Dairy"), ("7", 1, 11, "Milk")]
