@@ -209,3 +209,16 @@ def test_assign_item_categories(spark):
     cats = spark.createDataFrame([(10, "Dairy"), (11, "Milk"), (10, "Dairy")], "category_id long, name string")
     out = sorted(tuple(r) for r in pages.assign_item_categories(caps, cats).collect())
     assert out == [("7", 1, 10, "Dairy"), ("7", 1, 11, "Milk")]
+
+
+def test_merge_by_id_within_a_crawl(spark):
+    rows = spark.createDataFrame(
+        [("s", "c", "7", "p1", 2, 5, 0, "late pass"), ("s", "c", "7", "p1", 1, 9, 3, "first"),
+         ("s", "c", "8", "p1", 1, 1, 0, "other branch"), ("s", "c", "7", None, 1, 1, 1, "no id a"),
+         ("s", "c", "7", "", 1, 1, 2, "no id b")],
+        "store string, city string, branch string, product_id string, pass int, capture_id long, pos int, name string",
+    )
+    names = lambda policy: sorted(r.name for r in extract.merge_by_id(rows, policy).collect())
+    assert names("all") == ["first", "no id a", "no id b", "other branch"]
+    assert names("none") == ["first", "other branch"]
+    assert names("first") == ["first", "no id a", "other branch"]
