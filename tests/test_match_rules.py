@@ -8,6 +8,7 @@ import pytest
 
 from pricelens.functions.similarity import greedy_clusters, lcs_length, token_set_score
 from pricelens.operators import match, metrics
+from pricelens.operators.prices import adjust_prices
 from pricelens.schemas import PROCESSED
 
 
@@ -175,3 +176,16 @@ def test_unit_price_index(spark):
     idx = {(r.store, r.city): (r.unit_price_index, r.rows) for r in metrics.unit_price_index(df).collect()}
     # group medians: G1 20, G2 10
     assert idx == {("a", "x"): (0.5, 1), ("b", "x"): (1.25, 2), ("a", "y"): (0.5, 1)}
+
+
+def test_adjust_prices(spark):
+    rows = spark.createDataFrame(
+        [(1, "a", "x", 100.0, 7.0), (2, "a", "y", 10.125, 7.0), (3, "b", "x", None, 7.0), (4, "a", "x", 2.675, None)],
+        "row_ord long, store string, city string, price double, price_per_unit double",
+    )
+    factors = spark.createDataFrame([("a", "x", 1.025), ("b", "x", 0.95)], "store string, city string, factor double")
+    out = {r.row_ord: r for r in adjust_prices(rows, factors).collect()}
+    assert (out[1].factor, out[1].price_adjusted, out[1].price_per_unit) == (1.025, 102.5, 7.0)
+    assert (out[2].factor, out[2].price_adjusted) == (1.0, 10.12)
+    assert out[3].price_adjusted is None and out[3].factor == 0.95
+    assert out[4].price_adjusted == 2.74
