@@ -157,3 +157,15 @@ def test_explore_filters_and_summary(spark):
     assert rows == [1, 2]
     s = reports.explore_summary(df, stores=["s", "t"], cap=1000, bins=2).orderBy("bin").collect()
     assert [r["count"] for r in s] == [1, 2] and s[0].rows == 3 and s[0].stores == 2 and s[0].median_price == 20.0
+
+
+def test_category_leader_matrix_fills_gaps(spark):
+    cat = spark.createDataFrame(
+        [("a", "Tea", 0.5), ("b", "Tea", 1.0), ("c", "Tea", 0.25), ("a", "Rice", 1.0), ("b", "Rice", 0.5),
+         ("c", "Soap", 1.0)],
+        "store string, category string, cat_ldi double",
+    )
+    m = reports.category_leader_matrix(cat, 2).collect()
+    assert [r.store for r in m] == ["a", "b", "c"]
+    assert list(m[0].asDict()) == ["store", "Tea", "Rice"]
+    assert (m[2]["Tea"], m[2]["Rice"]) == (0.25, 0.0)
