@@ -75,9 +75,10 @@ class CrossParser:
         for language in self.languages:
             text = self.encode(samples[language])
             table = suffix_automaton(text.tolist(), self.size)
-            # Where no phrase goes on, a new one starts with the same symbol.
+            # Where no phrase goes on, a new one starts with the same symbol; so does the first, at the root.
             start = np.maximum(table[0], 0)
             table = np.where(table >= 0, table + base, (start + base)[None, :] | _NEW)
+            table[0] |= _NEW
             tables.append(table)
             self.roots.append(base)
             base += len(table)
@@ -99,7 +100,7 @@ class CrossParser:
         order = np.argsort(-size, kind="stable")
         owner, start, size = owner[order], start[order], size[order]
         roots = np.array(self.roots, np.int32)[:, None]
-        state, counts = np.repeat(roots, len(owner), 1), np.ones((len(roots), len(owner)), np.int32)
+        state, counts = np.repeat(roots, len(owner), 1), np.zeros((len(roots), len(owner)), np.int32)
         alive = np.searchsorted(-size, -np.arange(PIECE), side="left")
         for i in range(int(size[0]) if len(size) else 0):
             n = alive[i]
