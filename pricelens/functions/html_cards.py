@@ -26,24 +26,19 @@ class Node:
     def classes(self) -> set[str]:
         return set((self.attrs.get("class") or "").split())
 
-    def text(self) -> str:
-        parts: list[str] = []
-
-        def walk(n: Node) -> None:
-            for c in n.children:
-                if isinstance(c, str):
-                    parts.append(c)
-                else:
-                    walk(c)
+    def _inside(self):
+        """Everything below in document order, without recursion, as pages may nest very deep."""
+        ahead = self.children[::-1]
+        while ahead:
+            yield (part := ahead.pop())
+            if isinstance(part, Node):
+                ahead += part.children[::-1]
 
-        walk(self)
-        return "".join(parts)
+    def text(self) -> str:
+        return "".join(part for part in self._inside() if isinstance(part, str))
 
     def descendants(self):
-        for c in self.children:
-            if isinstance(c, Node):
-                yield c
-                yield from c.descendants()
+        return (part for part in self._inside() if isinstance(part, Node))
 
 
 class _TreeBuilder(HTMLParser):

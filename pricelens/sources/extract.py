@@ -52,7 +52,7 @@ def to_listings(rows: DataFrame, captures: DataFrame, kind: str, pos: Column | s
     branch = F.col("branch") if "branch" in have else F.col("_cap_branch")
     p = F.col(pos) if isinstance(pos, str) else pos
     return df.select(
-        *cols, "capture_id", "pass", p.cast("int").alias("pos"), F.lit(kind).alias("kind"), branch.cast("string").alias("branch")
+        *cols, "capture_id", "pass", p.cast("long").alias("pos"), F.lit(kind).alias("kind"), branch.cast("string").alias("branch")
     )
 
 
@@ -66,7 +66,7 @@ def capture_listings(captures: DataFrame, unbranded_stores: tuple[str, ...] = ()
     branded = variants.where(~F.col("store").isin(list(unbranded_stores))) if unbranded_stores else variants
     parts = [
         to_listings(cap.flatten_variants(branded), captures, "variants",
-                    F.col("product_pos") * F.lit(1 << 16) + F.col("variant_pos")),
+                    F.col("product_pos").cast("long") * F.lit(1 << 32) + F.col("variant_pos")),
         to_listings(cap.extract_tiered_prices(captures), captures, "tiered"),
         to_listings(cap.extract_discounted(captures), captures, "discounted"),
         to_listings(cap.extract_aliased(captures), captures, "aliased"),
@@ -77,7 +77,7 @@ def capture_listings(captures: DataFrame, unbranded_stores: tuple[str, ...] = ()
     if unbranded_stores:
         ub = variants.where(F.col("store").isin(list(unbranded_stores)))
         parts.append(to_listings(cap.flatten_unbranded_variants(ub), captures, "variants",
-                                 F.col("product_pos") * F.lit(1 << 16) + F.col("variant_pos")))
+                                 F.col("product_pos").cast("long") * F.lit(1 << 32) + F.col("variant_pos")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -118,7 +118,9 @@ def export_csv(df: DataFrame, target: str, store: str | None = None, overwrite:
     if not skipped:
         (
             rows.write.mode("overwrite").option("header", True).option("quote", '"').option("escape", '"')
-            .option("encoding", "UTF-8").option("lineSep", "\n").csv(target)
+            .option("encoding", "UTF-8").option("lineSep", "\n").option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False).option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
+            .csv(target)
         )
         written = spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(target).count()
     return spark.createDataFrame([(store, written, skipped)], "store string, rows_written bigint, skipped boolean")

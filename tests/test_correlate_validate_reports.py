@@ -34,7 +34,7 @@ def test_size_vs_dispersion_against_numpy(spark):
     assert r.n == 40
     assert r.pearson_r == round(float(np.corrcoef(q, cv)[0, 1]), 4)
     assert r.spearman_r == round(float(np.corrcoef(_avg_ranks(q), _avg_ranks(cv))[0, 1]), 4)
-    assert r.interpretation.startswith("Larger-sized products show ")
+    assert r.interpretation.startswith("Relative price variation ")
 
 
 def test_correlation_needs_more_than_ten_rows_and_handles_constants(spark):
