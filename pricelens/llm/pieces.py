@@ -65,6 +65,8 @@ def word_cuts(words: DataFrame, pieces: Pieces) -> DataFrame:
         pa.table({"piece": [pieces.names[i] for i in pieces.usable],
                   "score": pa.array([pieces.model.get_score(i) for i in pieces.usable], pa.float64())}))
     longest = max((len(pieces.names[i]) for i in pieces.usable), default=1)
+    # Dealt out by word once, so that a word's edges meet where they are made.
+    words = words.repartition("word")
     size = F.length("word")
     spans = words.withColumn("a", F.explode(F.sequence(F.lit(0), size - 1))).withColumn(
         "b", F.explode(F.sequence(F.col("a") + 1, F.least(F.col("a") + longest, size))))
