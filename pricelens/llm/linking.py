@@ -55,20 +55,20 @@ def pivot_pairs(members: DataFrame) -> DataFrame:
     return members.join(pivots, "key").where("id != a").select("a", F.col("id").alias("b")).distinct()
 
 
-def open_pairs(members: DataFrame, groups: DataFrame) -> DataFrame:
-    """Pairs that share a key but lie in different groups so far.
+def open_pairs(members: DataFrame, groups: DataFrame, most_bits: int) -> DataFrame:
+    """Pairs that share a key but lie in different groups so far, with ``sim`` differing in ``most_bits`` at most.
 
     ``groups`` lists ``id``, ``component_id``; ids that it lacks are groups
     of their own. Keys whose members are all in one group add nothing.
     """
-    own = members.join(groups, "id", "left").select("key", "id", F.coalesce("component_id", "id").alias("g"))
+    own = members.join(groups, "id", "left").select("key", "id", "sim", F.coalesce("component_id", "id").alias("g"))
     own = materialize(own)
     split = own.groupBy("key").agg(F.min("g").alias("g0"), F.max("g").alias("g1")).where("g0 != g1").select("key")
     mixed = own.join(split, "key", "left_semi")
     return (
-        mixed.select("key", F.col("id").alias("a"), F.col("g").alias("ga"))
-        .join(mixed.select("key", F.col("id").alias("b"), F.col("g").alias("gb")), "key")
-        .where("a < b and ga != gb").select("a", "b").distinct()
+        mixed.select("key", F.col("id").alias("a"), F.col("g").alias("ga"), F.col("sim").alias("sa"))
+        .join(mixed.select("key", F.col("id").alias("b"), F.col("g").alias("gb"), F.col("sim").alias("sb")), "key")
+        .where("a < b and ga != gb").where(F.bit_count(F.col("sa").bitwiseXOR(F.col("sb"))) <= most_bits).select("a", "b").distinct()
     )
 
 
