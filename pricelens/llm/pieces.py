@@ -59,29 +59,34 @@ def words_of(text: str) -> list[str]:
 
 
 def word_cuts(words: DataFrame, pieces: Pieces) -> DataFrame:
-    """Where to cut every distinct ``word``: column ``cuts`` has bit i set for a cut before character i."""
-    spark = words.sparkSession
-    table = spark.createDataFrame(
-        pa.table({"piece": [pieces.names[i] for i in pieces.usable],
-                  "score": pa.array([pieces.model.get_score(i) for i in pieces.usable], pa.float64())}))
+    """``words`` with where to cut each distinct ``word``: ``cuts`` has bit i set for a cut before character i.
+
+    Expects the columns ``word`` and ``n``, dealt out by ``word``, so that a word's edges meet where they are made.
+    """
+    costs = {i: -pieces.model.get_score(i) for i in pieces.usable}
+    rank = {cost: at for at, cost in enumerate(sorted(set(costs.values())))}
+    # The empty piece joins every word once, so words without edges stay.
+    table = words.sparkSession.createDataFrame(pa.table({
+        "piece": ["", *(pieces.names[i] for i in pieces.usable)],
+        "rank": pa.array([None, *(rank[costs[i]] for i in pieces.usable)], pa.int64())}))
     longest = max((len(pieces.names[i]) for i in pieces.usable), default=1)
-    # Dealt out by word once, so that a word's edges meet where they are made.
-    words = words.repartition("word")
     size = F.length("word")
     spans = words.withColumn("a", F.explode(F.sequence(F.lit(0), size - 1))).withColumn(
-        "b", F.explode(F.sequence(F.col("a") + 1, F.least(F.col("a") + longest, size))))
-    edges = spans.where("b > a + 1").withColumn("piece", F.expr("substring(word, a + 1, b - a)")).join(
-        F.broadcast(table), "piece").groupBy("word").agg(F.sort_array(F.collect_list(F.struct(
-            (-F.col("score")).alias("cost"), "a", "b",
-            (F.expr("shiftleft(1L, b)") - F.expr("shiftleft(2L, a)")).alias("inner"),
-            (F.expr("shiftleft(1L, b)") + F.expr("shiftleft(1L, a)")).alias("ends")))).alias("edges"))
+        "b", F.explode(F.sequence(F.col("a") + 1, F.least(F.col("a") + longest, size)))).where("b > a + 1 or a = 0")
+    # An edge is one number that sorts by the piece's rank, then by place; a null is not collected.
+    edges = spans.withColumn("piece", F.expr("if(b = 1, '', substring(word, a + 1, b - a))")).join(
+        F.broadcast(table), "piece").groupBy("word", "n").agg(
+        F.sort_array(F.collect_list(F.expr("rank * 4096 + a * 64 + b"))).alias("edges"))
+    bit = lambda e, at: f"shiftleft(1L, int(shiftright({e}, {at}) & 63))"
+    edges = edges.withColumn("edges", F.expr(
+        f"transform(edges, e -> struct({bit('e', 0)} - 2 * {bit('e', 6)} as inner, {bit('e', 0)} + {bit('e', 6)} as ends))"))
     # A piece can be made where both its ends are cuts and just one cut lies between them, which goes.
     usable = lambda cuts: lambda e: (cuts.bitwiseAND(e["ends"]) == e["ends"]) & (
         F.bit_count(cuts.bitwiseAND(e["inner"])) == 1)
     start = F.expr("shiftleft(2L, length(word)) - 1")
     fold = F.aggregate(F.sequence(F.lit(2), size), start, lambda cuts, _: F.coalesce(
         cuts.bitwiseAND(F.bitwise_not(F.get(F.filter("edges", usable(cuts)), F.lit(0))["inner"])), cuts))
-    return words.join(edges, "word", "left").select("word", F.when(F.col("edges").isNull(), start).otherwise(fold).alias("cuts"))
+    return edges.select("word", "n", fold.alias("cuts"))
 
 
 def _count_words(batches):
@@ -113,8 +118,7 @@ def encode(docs: DataFrame, model: bytes, text_col: str = "text") -> DataFrame:
     kept = docs.drop("tokens").withColumn("_text", F.coalesce(text_col, F.lit("")))
     texts = kept.select(F.col("_text").alias("text"))
     words = texts.mapInArrow(_count_words, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    counted = materialize(words)
-    cuts = materialize(word_cuts(counted.select("word"), Pieces(model)).join(counted, "word"))
+    cuts = materialize(word_cuts(words, Pieces(model)))
     known = cuts.orderBy(F.desc("n"), "word").limit(FREQUENT).select("word", "cuts").toArrow()
     shared = spark.sparkContext.broadcast((model, known.combine_chunks()))
     tables: dict[str, object] = {}
@@ -158,9 +162,10 @@ def encode(docs: DataFrame, model: bytes, text_col: str = "text") -> DataFrame:
     if cuts.count() > FREQUENT:
         keyed = kept.withColumn("_row", F.xxhash64("_text"))
         rare = keyed.select(F.col("_row").alias("row"), F.col("_text").alias("text")).mapInArrow(
-            rare_words, "row long, words array<string>").select("row", F.explode("words").alias("word")).distinct()
+            rare_words, "row long, words array<string>").select("row", F.explode("words").alias("word"))
+        # Equal texts name the same words for one row; the set takes them once, before rows are moved.
         rare = rare.join(cuts.select("word", "cuts"), "word").groupBy(F.col("row").alias("_row")).agg(
-            F.collect_list(F.struct("word", "cuts")).alias("_rare"))
+            F.collect_set(F.struct("word", "cuts")).alias("_rare"))
         ready = keyed.join(rare, "_row", "left").drop("_row")
     else:
         ready = kept.withColumn("_rare", F.lit(None).cast("array<struct<word:string,cuts:bigint>>"))
