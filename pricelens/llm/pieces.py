@@ -84,8 +84,12 @@ def word_cuts(words: DataFrame, pieces: Pieces) -> DataFrame:
     usable = lambda cuts: lambda e: (cuts.bitwiseAND(e["ends"]) == e["ends"]) & (
         F.bit_count(cuts.bitwiseAND(e["inner"])) == 1)
     start = F.expr("shiftleft(2L, length(word)) - 1")
-    fold = F.aggregate(F.sequence(F.lit(2), size), start, lambda cuts, _: F.coalesce(
-        cuts.bitwiseAND(F.bitwise_not(F.get(F.filter("edges", usable(cuts)), F.lit(0))["inner"])), cuts))
+    # The state holds the edges too, so they are made once and not again in every step.
+    fold = F.aggregate(
+        F.sequence(F.lit(2), size), F.struct(start.alias("cuts"), F.col("edges").alias("edges")),
+        lambda s, _: F.struct(F.coalesce(s["cuts"].bitwiseAND(F.bitwise_not(
+            F.get(F.filter(s["edges"], usable(s["cuts"])), F.lit(0))["inner"])), s["cuts"]).alias("cuts"), s["edges"].alias("edges")),
+        lambda s: s["cuts"])
     return edges.select("word", "n", fold.alias("cuts"))
 
 
@@ -150,7 +154,7 @@ def encode(docs: DataFrame, model: bytes, text_col: str = "text") -> DataFrame:
                     made = ids.get(word)
                     if made is None:
                         cut = frequent.get(word)
-                        made = pieces.ids_of(word, own.get(word) if cut is None else cut)
+                        made = tuple(pieces.ids_of(word, own.get(word) if cut is None else cut))
                         if cut is not None:
                             ids[word] = made
                     row += made
