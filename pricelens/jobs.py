@@ -20,7 +20,7 @@ from pricelens.functions.prices import parse_price_text as parse_price_value
 from pricelens.functions.text import clean_category
 from pricelens.operators import clean, correlate, history, match, metrics, prices, reports, validate
 from pricelens.plans import runs
-from pricelens.schemas import PROCESSED
+from pricelens.schemas import MATCHED, PROCESSED
 from pricelens.session import materialize, release_stages, warehouse_dir
 from pricelens.sources import captures as cap
 from pricelens.sources import crawl_files, extract, layers, pages
@@ -138,8 +138,12 @@ def flag_price_outliers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clean_listings(spark: SparkSession, folder: str) -> DataFrame:
-    """The processed listing layer."""
-    return processed_listings(spark, folder)
+    """The processed listing layer, stored under a new run id together with its missing-value profile."""
+    root, run_id = _run_root(spark, "clean"), new_run_id()
+    path = layers.write_snapshot(processed_listings(spark, folder), root, runs.PROCESSED_LAYER, run_id)
+    stored = spark.read.schema(PROCESSED).parquet(path)
+    layers.write_snapshot(clean.missing_profile(stored), root, runs.PROFILE_TABLE, run_id)
+    return stored
 
 
 def missing_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -176,12 +180,15 @@ def number_match_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def match_products(spark: SparkSession, folder: str) -> DataFrame:
-    """The matched listing layer."""
+    """The matched listing layer, stored under a new run id together with the blocks skipped for their size."""
+    root, run_id = _run_root(spark, "match"), new_run_id()
+    path = layers.write_snapshot(matched_listings(spark, folder), root, runs.MATCHED_LAYER, run_id)
+    layers.write_snapshot(match.skipped_blocks(processed_listings(spark, folder)), root, runs.SKIPPED_LAYER, run_id)
     cols = [
         "row_ord", "store", "city", "price", "match_group_id", "match_method", "match_confidence",
         *match.GROUP_STATS, "rel_price_position",
     ]
-    return matched_listings(spark, folder).select(*cols)
+    return spark.read.schema(MATCHED).parquet(path).select(*cols)
 
 
 def group_price_stats(spark: SparkSession, folder: str) -> DataFrame:

@@ -21,7 +21,7 @@ from pricelens.config import DEFAULT, Params
 from pricelens.functions.ordering import with_global_position
 from pricelens.functions.similarity import block_pairs, greedy_clusters
 from pricelens.functions.text import block_category, has_key
-from pricelens.session import python_parallelism, ship_library
+from pricelens.session import materialize, python_parallelism, ship_library
 
 EXACT = "exact"
 FUZZY = "fuzzy"
@@ -88,6 +88,11 @@ def fuzzy_blocks(processed: DataFrame, params: Params = DEFAULT) -> DataFrame:
     return block_sizes(fuzzy_candidates(processed, params), params)
 
 
+def skipped_blocks(processed: DataFrame, params: Params = DEFAULT) -> DataFrame:
+    """Blocks with too many rows to be matched."""
+    return fuzzy_blocks(processed, params).where(~F.col("kept") & (F.col("rows") > params.block_cap))
+
+
 def kept_block_rows(processed: DataFrame, params: Params = DEFAULT) -> DataFrame:
     """Rows of kept blocks, projected to what similarity needs."""
     cand = fuzzy_candidates(processed, params)
@@ -202,10 +207,14 @@ def number_groups(exact_key_table: DataFrame, clusters: DataFrame, params: Param
 
 
 def assign_groups(processed: DataFrame, params: Params = DEFAULT) -> Matching:
-    """Every processed row that joins a group, with its group id, method and confidence."""
+    """Every processed row that joins a group, with its group id, method and confidence.
+
+    The clusters are stored first: numbering and both outputs read them, and
+    comparing names is the dearest step.
+    """
     keys = list(params.exact_keys)
     ekeys = exact_keys(processed, params)
-    clusters = greedy_fuzzy_clusters(processed, params)
+    clusters = materialize(greedy_fuzzy_clusters(processed, params))
     numbered = number_groups(ekeys, clusters, params)
     ex_ids = numbered.where(F.col("match_method") == EXACT).select("match_group_id", *keys)
     fz_ids = numbered.where(F.col("match_method") == FUZZY).select("match_group_id", "seed_row")
@@ -222,7 +231,7 @@ def assign_groups(processed: DataFrame, params: Params = DEFAULT) -> Matching:
     )
     cols = processed.columns + ["match_group_id", "match_method", "match_confidence"]
     rows = ex_rows.select(*cols).unionByName(fz_rows.select(*cols))
-    skipped = fuzzy_blocks(processed, params).where(~F.col("kept") & (F.col("rows") > params.block_cap))
+    skipped = skipped_blocks(processed, params)
     groups = numbered.join(rows.groupBy("match_group_id").agg(F.count(F.lit(1)).alias("rows")), "match_group_id")
     return Matching(rows=rows, groups=groups.select("match_group_id", "match_method", "rows"), skipped_blocks=skipped)
 

@@ -27,6 +27,7 @@ from pricelens.sources.layers import (
 PROCESSED_LAYER = "processed"
 MATCHED_LAYER = "matched"
 SKIPPED_LAYER = "skipped_blocks"
+PROFILE_TABLE = "missing_profile"
 VALIDATION_TABLE = "validation"
 SUMMARY_TABLE = "analysis_summary"
 
@@ -129,6 +130,7 @@ def full_price_run(
     run_id = run_id or new_run_id()
     p_path = write_snapshot(clean.clean_listings(raw, params), root, PROCESSED_LAYER, run_id)
     processed = _read_layer(spark, p_path, PROCESSED)
+    write_snapshot(clean.missing_profile(processed), root, PROFILE_TABLE, run_id)
     v_path = write_snapshot(validate.validate(processed, params), root, VALIDATION_TABLE, run_id)
     m = match.match_products(processed, params)
     m_path = write_snapshot(m.rows, root, MATCHED_LAYER, run_id)

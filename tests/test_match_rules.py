@@ -6,6 +6,9 @@ import math
 
 import pytest
 
+from pyspark.sql import Window
+from pyspark.sql import functions as F
+
 from pricelens.functions.similarity import greedy_clusters, lcs_length, token_set_score
 from pricelens.operators import match, metrics
 from pricelens.operators.prices import adjust_prices
@@ -120,6 +123,11 @@ def test_blocks_report_oversized(spark):
     assert blocks == {("x", None): (6, False), ("y", "g"): (1, False)}
 
 
+def test_names_are_clustered_once(spark):
+    rows = match.match_products(processed_rows(spark, _matching_rows())).rows
+    assert "InPandas" not in rows._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_leader_dominance_and_weights(spark):
     rows = [
         {"row_ord": 1, "store": "a", "city": "x", "price": 10.0, "match_group_id": "G1", "category": "c1"},
@@ -136,7 +144,8 @@ def test_leader_dominance_and_weights(spark):
     df = spark.createDataFrame(
         [(r["row_ord"], r["store"], r["city"], r["price"], r["match_group_id"], r["category"]) for r in rows],
         "row_ord long, store string, city string, price double, match_group_id string, category string",
-    )
+    ).withColumn("group_min_price", F.min("price").over(Window.partitionBy("match_group_id")))
+    assert "Join" not in metrics.leader_dominance(df)._jdf.queryExecution().optimizedPlan().toString()
     ldi = {r.store: (r.n_leader, r.ldi) for r in metrics.leader_dominance(df).collect()}
     assert ldi == {"a": (2, 2 / 3), "b": (1, 1 / 3), "c": (1, 1 / 3)}
     w = {r.store: (r.weighted_leader_sum, r.weighted_ldi) for r in metrics.weighted_leader_dominance(df).collect()}
