@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pricelens.functions.ordering import with_global_position
 from pricelens.functions.prices import parse_price_text as parse_price_value
 from pricelens.functions.text import clean_category
-from pricelens.operators import clean, correlate, history, match, metrics, prices, reports, validate
+from pricelens.operators import clean, correlate, history, large_blocks, match, metrics, prices, reports, validate
 from pricelens.plans import runs
 from pricelens.schemas import MATCHED, PROCESSED
 from pricelens.session import materialize, release_stages, warehouse_dir
@@ -184,11 +184,15 @@ def match_products(spark: SparkSession, folder: str) -> DataFrame:
     root, run_id = _run_root(spark, "match"), new_run_id()
     path = layers.write_snapshot(matched_listings(spark, folder), root, runs.MATCHED_LAYER, run_id)
     layers.write_snapshot(match.skipped_blocks(processed_listings(spark, folder)), root, runs.SKIPPED_LAYER, run_id)
-    cols = [
-        "row_ord", "store", "city", "price", "match_group_id", "match_method", "match_confidence",
-        *match.GROUP_STATS, "rel_price_position",
-    ]
-    return spark.read.schema(MATCHED).parquet(path).select(*cols)
+    return spark.read.schema(MATCHED).parquet(path)
+
+
+def match_large_blocks(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups from the blocks that ``match_products`` skips, stored as a layer of their own; ids continue after its last."""
+    root, run_id = _run_root(spark, "match"), new_run_id()
+    groups = matched_listings(spark, folder).select("match_group_id").distinct().count()
+    found = large_blocks.match_large_blocks(processed_listings(spark, folder), after=groups)
+    return spark.read.schema(found.schema).parquet(layers.write_snapshot(found, root, runs.LARGE_LAYER, run_id))
 
 
 def group_price_stats(spark: SparkSession, folder: str) -> DataFrame:

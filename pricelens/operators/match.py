@@ -168,6 +168,15 @@ def greedy_fuzzy_clusters(processed: DataFrame, params: Params = DEFAULT) -> Dat
     return _by_block(kept_block_rows(processed, params)).applyInPandas(cluster, CLUSTER_SCHEMA)
 
 
+def clustered_rows(processed: DataFrame, clusters: DataFrame, ids: DataFrame) -> DataFrame:
+    """Processed rows of the clusters with their ``seed_row`` and group id, which ``ids`` names per seed."""
+    return (
+        processed.join(clusters.select("row_ord", "seed_row", "match_confidence"), "row_ord")
+        .join(ids, "seed_row")
+        .withColumn("match_method", F.lit(FUZZY))
+    )
+
+
 @dataclass
 class Matching:
     """Result of matching: the group-numbered rows and the groups."""
@@ -177,8 +186,8 @@ class Matching:
     skipped_blocks: DataFrame
 
 
-def number_groups(exact_key_table: DataFrame, clusters: DataFrame, params: Params = DEFAULT) -> DataFrame:
-    """Global group numbers: exact keys in key order, then fuzzy groups by block and seed.
+def number_groups(exact_key_table: DataFrame, clusters: DataFrame, params: Params = DEFAULT, after: int = 0) -> DataFrame:
+    """Global group numbers from ``after`` + 1: exact keys in key order, then fuzzy groups by block and seed.
 
     The two group tables are unioned under one sort key and numbered by a
     range-partitioned sort with per-partition offsets.
@@ -200,7 +209,7 @@ def number_groups(exact_key_table: DataFrame, clusters: DataFrame, params: Param
     ]
     pos = with_global_position(ex.unionByName(fz), order, "_gnum")
     return pos.select(
-        F.format_string("G%08d", F.col("_gnum")).alias("match_group_id"),
+        F.format_string("G%08d", F.col("_gnum") + after).alias("match_group_id"),
         F.when(F.col("_kind") == 0, F.lit(EXACT)).otherwise(F.lit(FUZZY)).alias("match_method"),
         F.col("_k1").alias(k1), F.col("_k2").alias(k2), F.col("_k3").alias(k3), "seed_row",
     )
@@ -223,12 +232,7 @@ def assign_groups(processed: DataFrame, params: Params = DEFAULT) -> Matching:
         .join(ex_ids, keys)
         .withColumns({"match_method": F.lit(EXACT), "match_confidence": F.lit(100.0)})
     )
-    fz_rows = (
-        processed.join(clusters.select("row_ord", "seed_row", "match_confidence"), "row_ord")
-        .join(fz_ids, "seed_row")
-        .drop("seed_row")
-        .withColumn("match_method", F.lit(FUZZY))
-    )
+    fz_rows = clustered_rows(processed, clusters, fz_ids)
     cols = processed.columns + ["match_group_id", "match_method", "match_confidence"]
     rows = ex_rows.select(*cols).unionByName(fz_rows.select(*cols))
     skipped = skipped_blocks(processed, params)
@@ -243,7 +247,7 @@ def number_match_groups(processed: DataFrame, params: Params = DEFAULT) -> DataF
 
 GROUP_STATS = [
     "group_mean_price", "group_median_price", "group_std_price", "group_min_price", "group_max_price",
-    "group_n_stores", "group_cv", "group_price_range", "group_spread_ratio",
+    "group_n_stores", "n_distinct_stores", "group_cv", "group_price_range", "group_spread_ratio",
 ]
 
 
@@ -288,8 +292,12 @@ def match_products(processed: DataFrame, params: Params = DEFAULT) -> Matching:
     """
     m = assign_groups(processed, params)
     stats = group_price_stats(m.rows).where(F.col("n_distinct_stores") >= 2)
-    rows = m.rows.join(stats.drop("n_distinct_stores"), "match_group_id")
-    rows = rows.withColumn("rel_price_position", _nz_divide(F.col("price"), F.col("group_mean_price")))
-    cols = processed.columns + ["match_group_id", "match_method", "match_confidence"] + GROUP_STATS + ["rel_price_position"]
     groups = m.groups.join(stats.select("match_group_id"), "match_group_id", "left_semi")
-    return Matching(rows=rows.select(*cols), groups=groups, skipped_blocks=m.skipped_blocks)
+    return Matching(rows=with_group_stats(m.rows, stats, processed.columns), groups=groups, skipped_blocks=m.skipped_blocks)
+
+
+def with_group_stats(rows: DataFrame, stats: DataFrame, columns: list[str]) -> DataFrame:
+    """The ``columns`` of grouped rows, followed by the matched layer's own."""
+    rows = rows.join(stats, "match_group_id")
+    rows = rows.withColumn("rel_price_position", _nz_divide(F.col("price"), F.col("group_mean_price")))
+    return rows.select(*columns, "match_group_id", "match_method", "match_confidence", *GROUP_STATS, "rel_price_position")

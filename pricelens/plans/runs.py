@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pricelens.config import DEFAULT, Params
-from pricelens.operators import clean, correlate, match, metrics, reports, validate
+from pricelens.operators import clean, correlate, large_blocks, match, metrics, reports, validate
 from pricelens.schemas import MATCHED, PROCESSED, ddl
 from pricelens.sources.layers import (
     committed_runs,
@@ -27,6 +27,7 @@ from pricelens.sources.layers import (
 PROCESSED_LAYER = "processed"
 MATCHED_LAYER = "matched"
 SKIPPED_LAYER = "skipped_blocks"
+LARGE_LAYER = "matched_large_blocks"
 PROFILE_TABLE = "missing_profile"
 VALIDATION_TABLE = "validation"
 SUMMARY_TABLE = "analysis_summary"
@@ -136,11 +137,14 @@ def full_price_run(
     m_path = write_snapshot(m.rows, root, MATCHED_LAYER, run_id)
     write_snapshot(m.skipped_blocks, root, SKIPPED_LAYER, run_id)
     matched = _read_layer(spark, m_path, MATCHED)
+    groups = matched.select("match_group_id").distinct().count()
+    l_path = write_snapshot(large_blocks.match_large_blocks(processed, params, groups), root, LARGE_LAYER, run_id)
     out = spark.createDataFrame(
         [
             (PROCESSED_LAYER, processed.count()),
             (VALIDATION_TABLE, spark.read.parquet(v_path).count()),
             (MATCHED_LAYER, matched.count()),
+            (LARGE_LAYER, spark.read.parquet(l_path).count()),
         ],
         "table_name string, rows bigint",
     )

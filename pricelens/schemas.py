@@ -48,7 +48,7 @@ PROCESSED = T.StructType([T.StructField(c, _PROC_TYPES[c]) for c in PROCESSED_CO
 
 GROUP_STAT_COLUMNS = [
     "group_mean_price", "group_median_price", "group_std_price", "group_min_price",
-    "group_max_price", "group_n_stores", "group_cv", "group_price_range",
+    "group_max_price", "group_n_stores", "n_distinct_stores", "group_cv", "group_price_range",
     "group_spread_ratio",
 ]
 
@@ -62,7 +62,7 @@ MATCHED = T.StructType(
         T.StructField("match_confidence", T.DoubleType()),
     ]
     + [
-        T.StructField(c, T.LongType() if c == "group_n_stores" else T.DoubleType())
+        T.StructField(c, T.LongType() if c in ("group_n_stores", "n_distinct_stores") else T.DoubleType())
         for c in GROUP_STAT_COLUMNS
     ]
     + [T.StructField("rel_price_position", T.DoubleType())]
