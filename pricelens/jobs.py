@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pricelens.functions.ordering import with_global_position
 from pricelens.functions.prices import parse_price_text as parse_price_value
 from pricelens.functions.text import clean_category
-from pricelens.operators import clean, correlate, history, large_blocks, match, metrics, prices, reports, validate
+from pricelens.operators import accuracy, clean, correlate, history, large_blocks, match, metrics, prices, reports, validate
 from pricelens.plans import runs
 from pricelens.schemas import MATCHED, PROCESSED
 from pricelens.session import materialize, release_stages, warehouse_dir
@@ -195,6 +195,11 @@ def match_large_blocks(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(found.schema).parquet(layers.write_snapshot(found, root, runs.LARGE_LAYER, run_id))
 
 
+def match_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    """Precision and recall of matching by barcodes, in total and per method."""
+    return accuracy.match_accuracy(processed_listings(spark, folder), matched_listings(spark, folder))
+
+
 def group_price_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Price statistics per match group."""
     g = match.group_price_stats(matched_listings(spark, folder))
@@ -630,6 +635,11 @@ def crawl_price_changes(spark: SparkSession, folder: str) -> DataFrame:
     return history.crawl_price_changes(read_table(spark, folder, "listings"))
 
 
+def assortment_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Products listed, new, back again and gone in each crawl of a store and city."""
+    return history.assortment_changes(read_table(spark, folder, "listings"))
+
+
 def late_rows_by_crawl(spark: SparkSession, folder: str) -> DataFrame:
     """Rows per crawl file scraped more than a day before the crawl."""
     return history.late_rows_by_crawl(read_table(spark, folder, "listings"))

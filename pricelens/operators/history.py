@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from pricelens.config import DEFAULT, Params
 from pricelens.functions.prices import strict_double
-from pricelens.functions.text import has_key
+from pricelens.functions.text import clean_name, has_key, null_words_to_null
 from pricelens.operators.clean import parse_utc_timestamp
 from pricelens.sources.crawl_files import SOURCE_FILE, is_checkpoint_file
 
@@ -82,3 +82,33 @@ def late_rows_by_crawl(listings: DataFrame, late_after_hours: int = 24) -> DataF
         F.count_if(late).alias("late_rows"),
     )
     return per_file.withColumn("late_share", F.col("late_rows") / F.col("rows")).withColumnRenamed(SOURCE_FILE, "source_file")
+
+
+def assortment_changes(listings: DataFrame) -> DataFrame:
+    """Per crawl of a store and city: products listed, new, back again and gone.
+
+    A product is known by its id or, without one, by its cleaned name; rows
+    with neither and files without a crawl time are left out. ``returned``
+    products were seen before, but not in the crawl just before, and
+    ``dropped`` ones were in that crawl and are missing here.
+    """
+    name = clean_name(null_words_to_null(F.col("name")))
+    pid = null_words_to_null(F.col("product_id"))
+    product = F.when(has_key(pid), F.struct(F.lit("id").alias("by"), pid.alias("value"))).when(
+        name != "", F.struct(F.lit("name").alias("by"), name.alias("value")))
+    listed = listings.where(~is_checkpoint_file(F.col(SOURCE_FILE))).select(
+        "store", "city", crawl_time(F.col(SOURCE_FILE)).alias("crawl_time"), product.alias("product")
+    ).where("crawl_time is not null and product is not null").distinct()
+    earlier = Window.partitionBy("store", "city", "product").orderBy("crawl_time")
+    # From here on there is one row per crawl and earlier crawl, however many products a store has.
+    seen = listed.withColumn("last_seen", F.lag("crawl_time").over(earlier)).groupBy(
+        "store", "city", "crawl_time", "last_seen").agg(F.count(F.lit(1)).alias("n"))
+    crawls = Window.partitionBy("store", "city").orderBy("crawl_time")
+    before = seen.groupBy("store", "city", "crawl_time").agg(F.sum("n").alias("products")).withColumns({
+        "crawl_before": F.lag("crawl_time").over(crawls), "products_before": F.lag("products", 1, 0).over(crawls)})
+    stayed = F.coalesce(F.sum(F.when(F.col("last_seen") == F.col("crawl_before"), F.col("n"))), F.lit(0))
+    added = F.coalesce(F.sum(F.when(F.col("last_seen").isNull(), F.col("n"))), F.lit(0))
+    return seen.join(before, ["store", "city", "crawl_time"]).groupBy(
+        "store", "city", "crawl_time", "products", "products_before").agg(added.alias("added"), stayed.alias("stayed")).select(
+        "store", "city", "crawl_time", "products", "added", (F.col("products") - F.col("added") - F.col("stayed")).alias("returned"),
+        (F.col("products_before") - F.col("stayed")).alias("dropped"))

@@ -245,16 +245,22 @@ RANK_MEASURES = {
     "price_leadership_freq": False,
     "price_volatility_score": True,
     "median_price_deviation": True,
+    "ldi": False,
 }
 
 
 def store_rankings(scorecard: DataFrame, by: str = "avg_category_price_index") -> DataFrame:
-    """(store, city) ranked by a scorecard measure; leadership descending, others ascending; nulls last."""
+    """(store, city) ranked by a scorecard measure, or stores by ``ldi`` of the leader dominance table.
+
+    Leadership and dominance are ranked descending, others ascending, nulls
+    last. A table without cities has null ones in the result.
+    """
     if by not in RANK_MEASURES:
         raise ValueError(f"by must be one of {sorted(RANK_MEASURES)}")
     v = F.col("value")
     order = [v.asc_nulls_last() if RANK_MEASURES[by] else v.desc_nulls_last(), F.col("store"), F.col("city")]
-    ranked = with_global_position(scorecard.select("store", "city", F.col(by).alias("value")), order, "rank")
+    city = F.col("city") if "city" in scorecard.columns else F.lit(None).cast("string").alias("city")
+    ranked = with_global_position(scorecard.select("store", city, F.col(by).alias("value")), order, "rank")
     return ranked.select("store", "city", "value", F.col("rank").cast("int").alias("rank")).orderBy("rank")
 
 

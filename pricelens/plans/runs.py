@@ -20,6 +20,7 @@ from pricelens.sources.layers import (
     committed_runs,
     new_run_id,
     read_latest_snapshot,
+    read_tables,
     write_snapshot,
     write_tables,
 )
@@ -76,19 +77,29 @@ def _one_row_struct(df: DataFrame, name: str) -> F.Column:
     return df.select(F.struct(*df.columns).alias(name)).limit(1).scalar().alias(name)
 
 
+def _all_rows(df: DataFrame, name: str) -> F.Column:
+    """All rows of a result per store, city or pair of them as a sorted array scalar."""
+    return df.agg(F.sort_array(F.collect_list(F.struct(*df.columns)))).scalar().alias(name)
+
+
+# Metric tables that the summary repeats: they grow with stores and cities, not with listings.
+_SUMMARY_TABLES = ["store_metrics", "ldi", "city_price_corr_pearson", "city_price_corr_spearman"]
+
+
 def analysis_summary(
-    processed: DataFrame, matched: DataFrame, params: Params = DEFAULT, store_sync: DataFrame | None = None,
+    processed: DataFrame, matched: DataFrame, params: Params = DEFAULT, tables: dict[str, DataFrame] | None = None,
 ) -> DataFrame:
-    """One-row nested summary of a run: counts, dispersion figures, correlations and sync.
+    """One-row nested summary of a run: counts, dispersion, correlations, sync, scorecard and leader dominance.
 
-    ``store_sync`` is the run's stored store-pair table when it has been
-    written already; otherwise it is computed.
+    ``tables`` are the run's metric tables when they have been written
+    already; otherwise they are computed.
     """
+    tables = tables or metric_tables(matched)
     dispersed = metrics.product_dispersion(matched)
     reps = reports.group_representatives(matched)
     counts = reports.overview_counts(processed, matched)
     kpis = reports.dispersion_kpis(reps)
-    sync = correlate.sync_score(store_sync if store_sync is not None else correlate.store_price_sync(matched))
+    sync = correlate.sync_score(tables["cross_store_sync"])
     tiers = correlate.brand_tiers(processed, params)
     parts = {
         "size_vs_dispersion": correlate.size_vs_dispersion(dispersed, params),
@@ -100,16 +111,15 @@ def analysis_summary(
         _one_row_struct(kpis, "dispersion"),
         F.struct(*[_one_row_struct(v, k) for k, v in parts.items()]).alias("correlations"),
         _one_row_struct(sync, "cross_store_sync"),
+        *(_all_rows(tables[name], name) for name in _SUMMARY_TABLES),
     )
 
 
 def analyse_prices(processed: DataFrame, matched: DataFrame, root: str, run_id: str, params: Params = DEFAULT) -> DataFrame:
     """Write the metric tables and the JSON summary of a run; returns (table_name, rows)."""
     written = write_tables(metric_tables(matched), root, run_id)
-    stored_sync = processed.sparkSession.read.schema(METRIC_SCHEMAS["cross_store_sync"]).parquet(
-        f"{root.rstrip('/')}/cross_store_sync/run_id={run_id}"
-    )
-    summary = analysis_summary(processed, matched, params, stored_sync)
+    stored = read_tables(processed.sparkSession, root, METRIC_SCHEMAS, run_id)
+    summary = analysis_summary(processed, matched, params, stored)
     summary.coalesce(1).write.mode("error").json(f"{root.rstrip('/')}/{SUMMARY_TABLE}/run_id={run_id}")
     spark = processed.sparkSession
     return written.unionByName(spark.createDataFrame([(SUMMARY_TABLE, 1)], "table_name string, rows bigint"))

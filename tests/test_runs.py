@@ -31,6 +31,8 @@ def test_reanalysis_equals_full_run(spark, small_dir, scratch_dir):
         assert _rows(latest[name]) == _rows(first[name]), name
     summary_dir = os.path.join(scratch_dir, "analysis_summary", "run_id=20260101T000000000000Z-run001")
     doc = json.loads(open([os.path.join(summary_dir, f) for f in os.listdir(summary_dir) if f.endswith(".json")][0]).read())
+    assert len(doc["store_metrics"]) == first["store_metrics"].count() and len(doc["ldi"]) == first["ldi"].count()
+    assert len(doc["city_price_corr_pearson"]) == len(doc["city_price_corr_spearman"]) == first["city_price_corr_pearson"].count()
     assert doc["counts"]["listings"] == written["processed"] and doc["counts"]["matched_rows"] == written["matched"]
 
 
