@@ -142,14 +142,19 @@ def _repeats(symbols: np.ndarray) -> np.ndarray:
 
 
 def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang") -> CrossParser:
-    """Build the parser from a bounded sample of each language's labelled texts, in the order of a hash."""
+    """Build the parser from a bounded sample of each language's labelled texts, in the order of a hash.
+
+    Texts that begin alike, as far as they are used, count once, so copies
+    neither fill a sample nor push other texts out of it.
+    """
+    start = F.substring(text_col, 1, PER_DOCUMENT)
     texts = labelled.where(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull()).select(
-        F.col(lang_col).alias("lang"), F.xxhash64(text_col).alias("h"), F.substring(text_col, 1, PER_DOCUMENT).alias("text"))
-    counts = texts.groupBy("lang").agg(F.count("*").alias("n"))
+        F.col(lang_col).alias("lang"), F.xxhash64(start).alias("h"), start.alias("text"))
+    counts = texts.select("lang", "h").distinct().groupBy("lang").agg(F.count("*").alias("n"))
     wanted = 4 * SAMPLE_CHARS // PER_DOCUMENT
     # Thinned out first, so that ranking a language with very many documents stays small.
     share = F.pmod("h", F.lit(1 << 30)) * F.col("n") < F.lit(float(1 << 30)) * wanted * 4
-    few = texts.join(F.broadcast(counts), "lang").where(share)
+    few = texts.join(F.broadcast(counts), "lang").where(share).select("lang", "h", "text").distinct()
     ranked = few.withColumn("i", F.row_number().over(Window.partitionBy("lang").orderBy("h", "text"))).where(F.col("i") <= wanted)
     samples: dict[str, str] = {}
     for row in ranked.orderBy("lang", "i").collect():
