@@ -139,20 +139,40 @@ def shingle_sets(words: np.ndarray, first: np.ndarray, width: int) -> Iterator[n
             yield whole[i : i + 1] if b > a else runs[:0]
 
 
-# Each byte's bits as eight 8-bit counters inside one integer.
-_VOTES = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).view(np.uint64)[:, 0]
-
-
-def simhashes(words: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """64-bit SimHash per unit: each bit is the majority vote of the unit's word hashes."""
-    out, sizes = np.zeros(len(first) - 1, np.uint64), np.diff(first)
-    full = np.flatnonzero(sizes)
-    if len(full):
-        # The packed counters hold at most 255 votes, so longer units are summed in parts.
-        parts = -(-sizes[full] // 255)
-        unit = np.cumsum(parts) - parts
-        start = np.repeat(first[full], parts) + 255 * (np.arange(parts.sum()) - np.repeat(unit, parts))
-        votes = np.add.reduceat(_VOTES[words.view(np.uint8).reshape(-1, 8)], start, axis=0).view(np.uint8)
-        votes = np.add.reduceat(votes, unit, axis=0, dtype=np.int64)
-        out[full] = np.packbits(2 * votes > sizes[full, None], axis=1).view(np.uint64)[:, 0]
+def plain_units(raw: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each unit's words with A-Z as a-z and one space between them, as bytes, and the bounds of the units in these."""
+    word = ~SYMBOL[raw]
+    start = word.copy()
+    start[1:] &= ~word[:-1]
+    edges = bounds[bounds < len(raw)]
+    start[edges] = word[edges]
+    starts = np.flatnonzero(start)
+    # A unit's first word has no space before it; what stands there may be part of the unit before.
+    first = np.searchsorted(starts, bounds[:-1])
+    inner = np.ones(len(starts) + 1, bool)
+    inner[first] = False
+    keep = word.copy()
+    keep[starts[inner[:-1]] - 1] = True
+    return np.where(word, LOWER[raw], np.uint8(0x20))[keep], np.append(0, np.cumsum(keep))[bounds]
+
+
+def minhashes(raw: np.ndarray, bounds: np.ndarray, width: int, count: int) -> np.ndarray:
+    """``count`` independent MinHashes (rows) of each unit's runs of ``width`` bytes, at most eight.
+
+    Two units agree on a MinHash with the share of runs that they have in
+    common. Each unit must have at least one run.
+    """
+    runs = np.zeros(max(0, len(raw) - width + 1), np.uint64)
+    for i in range(width):
+        runs |= raw[i : i + len(runs)].astype(np.uint64) << np.uint64(8 * i)
+    inside = np.zeros(len(raw) + 1, np.int64)
+    inside[bounds[:-1]] += 1
+    inside[bounds[1:] - width + 1] -= 1
+    inside = np.cumsum(inside)
+    hashes = (mix(runs[inside[: len(runs)] > 0]) >> np.uint64(32)).astype(np.uint32)
+    sizes = np.diff(bounds) - width + 1
+    start, seeds = np.cumsum(sizes) - sizes, mix(np.arange(1, 2 * count + 1, dtype=np.uint64)).astype(np.uint32)
+    out = np.empty((count, len(sizes)), np.uint32)
+    for i in range(count if len(sizes) else 0):
+        out[i] = np.minimum.reduceat((hashes ^ seeds[2 * i]) * (seeds[2 * i + 1] | np.uint32(1)), start)
     return out
