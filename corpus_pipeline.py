@@ -31,9 +31,16 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of similar ones."""
-    stays = ngram_join.similar_documents(docs).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    return docs.join(stays.select("doc_id").distinct(), "doc_id", "left_semi").select(*docs.columns)
+    """Keep the document with the smallest id of each group of similar ones, and one row of it if it is repeated.
+
+    Rows are told apart by a number of their own, so documents without an id
+    take part as well; in a group they come after those with one.
+    """
+    rows = materialize(docs.withColumn("_row", F.monotonically_increasing_id()))
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64(*docs.columns).alias("content"), "_row")
+    found = ngram_join.similar_documents(rows.select(key.alias("key"), "text"), "key")
+    stays = found.where(F.col("key._row") == F.col("component_id._row")).select("key._row")
+    return rows.join(stays, "_row", "left_semi").select(*docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
