@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelens.llm import (fingerprints, language, licences, lines, mixing, near_vectors, ngram_join, personal_data,
-                           pieces, secret_scan)
+from pricelens.llm import (fingerprints, language, licences, lines, merkle, mixing, near_vectors, ngram_join,
+                           personal_data, pieces, secret_scan)
 
 MODEL = "piece_bpe_32k.model"
 
@@ -76,3 +77,21 @@ def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets in every document."""
     return secret_scan.find_secrets(_table(spark, folder, "documents"))
+
+
+def tamper_check(spark: SparkSession, folder: str) -> DataFrame:
+    """A Merkle manifest of the documents, and whether each row still leads to its root.
+
+    To show what the manifest detects, a fifth of the documents, picked by a
+    hash of their ids, is checked with its text in lower case.
+    """
+    docs = _table(spark, folder, "documents")
+    columns = ["doc_id", "source", "lang", "n_chars"]
+    changed = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    found = merkle.build_manifest(docs.select(
+        "doc_id", "source", merkle.row_digest(*columns, "text").alias("leaf"),
+        F.when(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, merkle.row_digest(*columns, changed)).alias("changed")),
+        "source", "doc_id", "leaf")
+    folded = F.element_at(merkle.copied_nodes("path", F.coalesce("changed", "leaf")), -1)
+    return found.select("doc_id", "leaf", "subroot", "root", F.sha2(merkle.proof("path"), 256).alias("proof_sha256"),
+                        folded.alias("folded_root")).withColumn("verified", F.col("folded_root") == F.col("root"))
