@@ -8,19 +8,20 @@ import string
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelens.llm import (fingerprints, language, licences, lines, merkle, mixing, near_vectors, ngram_join,
-                           personal_data, pieces, secret_scan)
+from pricelens.llm import (alignment, fingerprints, language, licences, lines, merkle, mixing, near_vectors,
+                           ngram_join, personal_data, pieces, secret_scan)
 
 MODEL = "piece_bpe_32k.model"
+BYTE_MODEL = "byte_bpe_50k.json"
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def read_model(folder: str | None = None) -> bytes:
-    """The SentencePiece model's file, from ``folder`` or the one that TOKENIZER_DIR names."""
-    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], MODEL), "rb") as file:
+def read_model(folder: str | None = None, name: str = MODEL) -> bytes:
+    """A tokenizer's file, by default the SentencePiece model, from ``folder`` or the one that TOKENIZER_DIR names."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as file:
         return file.read()
 
 
@@ -95,3 +96,8 @@ def tamper_check(spark: SparkSession, folder: str) -> DataFrame:
     folded = F.element_at(merkle.copied_nodes("path", F.coalesce("changed", "leaf")), -1)
     return found.select("doc_id", "leaf", "subroot", "root", F.sha2(merkle.proof("path"), 256).alias("proof_sha256"),
                         folded.alias("folded_root")).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def token_correspondence(spark: SparkSession, folder: str) -> DataFrame:
+    """How byte-level and SentencePiece tokens correspond in every document."""
+    return alignment.count_links(_table(spark, folder, "documents"), read_model(name=BYTE_MODEL), read_model())
