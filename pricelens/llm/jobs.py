@@ -9,10 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelens.llm import (alignment, fingerprints, language, licences, lines, merkle, mixing, near_vectors,
-                           ngram_join, personal_data, pieces, secret_scan)
+                           ngram_join, personal_data, pieces, secret_scan, toxicity)
 
 MODEL = "piece_bpe_32k.model"
 BYTE_MODEL = "byte_bpe_50k.json"
+#: Documents with this score or more are called toxic.
+TOXIC = 0.3
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -101,3 +103,12 @@ def tamper_check(spark: SparkSession, folder: str) -> DataFrame:
 def token_correspondence(spark: SparkSession, folder: str) -> DataFrame:
     """How byte-level and SentencePiece tokens correspond in every document."""
     return alignment.count_links(_table(spark, folder, "documents"), read_model(name=BYTE_MODEL), read_model())
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """How toxic every document is, and where; a quarter of the documents is kept from training."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    labels = _table(spark, folder, "labels").where(~language.held_out("doc_id")).select("doc_id", "toxic")
+    scored = toxicity.score_toxicity(docs, toxicity.train(docs.join(labels, "doc_id")))
+    return scored.select("doc_id", language.held_out("doc_id").alias("held_out"), "score",
+                         (F.col("score") >= TOXIC).cast("int").alias("predicted"), "passages")
