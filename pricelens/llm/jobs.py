@@ -109,6 +109,6 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """How toxic every document is, and where; a quarter of the documents is kept from training."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     labels = _table(spark, folder, "labels").where(~language.held_out("doc_id")).select("doc_id", "toxic")
-    scored = toxicity.score_toxicity(docs, toxicity.train(docs.join(labels, "doc_id")))
+    scored = toxicity.score_toxicity(docs, toxicity.train(docs, labels))
     return scored.select("doc_id", language.held_out("doc_id").alias("held_out"), "score",
                          (F.col("score") >= TOXIC).cast("int").alias("predicted"), "passages")

@@ -17,11 +17,11 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricelens.llm.hashing import LOWER, SYMBOL, mix, slices, text_bytes
-from pricelens.session import ship_library
+from pricelens.session import materialize, ship_library
 
 #: The model learns from at most so many toxic texts, three times as many others, and so many characters of each.
 SAMPLE_TEXTS = 1_000
@@ -194,21 +194,22 @@ def label_words(words: Words, toxic_text: np.ndarray) -> np.ndarray:
     return found & bad
 
 
-def train(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic") -> SpanTagger:
-    """Learn from a bounded sample of labelled texts (1: toxic, 0: not), taken in the order of a hash.
+def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> SpanTagger:
+    """Learn from a bounded sample of the texts that ``labels`` marks (1: toxic, 0: not), taken in the order of a hash.
 
-    Equal texts count once; rows without a text or label don't count. If no
-    sampled text is toxic, every score is close to 0.
+    Both tables have the column ``id_col``. Equal texts count once; rows
+    without a text or label don't count. If no sampled text is toxic, every
+    score is close to 0. Only hashes are joined with the labels; texts are
+    read again for the sample alone.
     """
-    rows = labelled.where(F.col(text_col).isNotNull() & F.col(label_col).isin(0, 1)).select(
-        F.col(label_col).cast("int").alias("label"), F.xxhash64(text_col).alias("h"), F.substring(text_col, 1, PER_DOCUMENT).alias("text"))
-    counts = {r.label: r.n for r in rows.groupBy("label").agg(F.count_distinct("h").alias("n")).collect()}
-    wanted = {1: SAMPLE_TEXTS, 0: 3 * SAMPLE_TEXTS}
-    # Thinned out first, so that ranking stays small.
-    chance = F.when(F.col("label") == 1, 2.0 * wanted[1] / max(1, counts.get(1, 0))).otherwise(2.0 * wanted[0] / max(1, counts.get(0, 0)))
-    few = rows.where(F.pmod("h", F.lit(1 << 30)) < chance * (1 << 30)).dropDuplicates(["label", "h"])
-    ranked = few.withColumn("i", F.row_number().over(Window.partitionBy("label").orderBy(F.pmod("h", F.lit(1 << 30)), "h")))
-    sample = ranked.where(F.col("i") <= F.when(F.col("label") == 1, wanted[1]).otherwise(wanted[0])).orderBy("label", "i").collect()
+    texts = docs.where(F.col(text_col).isNotNull()).select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("h"), F.col(text_col).alias("text"))
+    known = labels.where(F.col(label_col).isin(0, 1)).select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"))
+    marked = materialize(texts.select("id", "h").join(known, "id").groupBy("label", "h").agg(F.min("id").alias("id")))
+    counts = {r.label: r.n for r in marked.groupBy("label").agg(F.count("*").alias("n")).collect()}
+    # The limits keep this small enough to send everywhere.
+    picked = marked.where("label = 1").orderBy("h").limit(SAMPLE_TEXTS).union(marked.where("label = 0").orderBy("h").limit(3 * SAMPLE_TEXTS))
+    sample = texts.join(F.broadcast(picked), ["id", "h"]).select("label", "h", F.substring("text", 1, PER_DOCUMENT).alias("text")).distinct().collect()
+    sample.sort(key=lambda r: (r.label, r.h))
     tagger, labels = SpanTagger(), np.array([r.label for r in sample], bool)
     if labels.any():
         words = Words(pa.array([r.text for r in sample], pa.string()))

@@ -129,8 +129,13 @@ def _labelled(n: int, seed: int) -> list[tuple[str, int]]:
     return out
 
 
+def _train(spark, rows: list[tuple]) -> toxicity.SpanTagger:
+    table = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id long, text string, toxic int")
+    return toxicity.train(table.drop("toxic"), table.drop("text"))
+
+
 def test_toxic_passages_of_unseen_texts(spark):
-    tagger = toxicity.train(spark.createDataFrame([*_labelled(400, 1), (None, 1), ("x", None)], "text string, toxic int"))
+    tagger = _train(spark, [*_labelled(400, 1), (None, 1), ("x", None)])
     unseen = [*_labelled(200, 2), ("You BLOCKHEADING ünd — blockheads blockhead!", 1), ("", 0), (None, 0), ("river " * 50_000, 0)]
     docs = spark.createDataFrame([(i, t, "s", "p", "x", 1, y) for i, (t, y) in enumerate(unseen)], SCHEMA)
     found = toxicity.score_toxicity(docs, tagger).orderBy("doc_id").collect()
@@ -157,5 +162,5 @@ def test_marginals_equal_those_of_all_taggings():
 
 
 def test_without_toxic_labels_no_text_is_toxic(spark):
-    tagger = toxicity.train(spark.createDataFrame([("fine", 0)], "text string, toxic int"))
+    tagger = _train(spark, [("fine", 0)])
     assert toxicity.score_toxicity(spark.createDataFrame([(1, "fine words")], "doc_id long, text string"), tagger).first().score < 0.01
