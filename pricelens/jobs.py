@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from pricelens.functions.ordering import with_global_position
 from pricelens.functions.prices import parse_price_text as parse_price_value
 from pricelens.functions.text import clean_category
-from pricelens.operators import accuracy, clean, correlate, history, large_blocks, match, metrics, prices, reports, validate
+from pricelens.operators import (accuracy, categories, clean, correlate, history, large_blocks, match, metrics, offers,
+                                 prices, reports, validate, weekly)
 from pricelens.plans import runs
 from pricelens.schemas import MATCHED, PROCESSED
 from pricelens.session import materialize, release_stages, warehouse_dir
@@ -643,3 +644,26 @@ def assortment_changes(spark: SparkSession, folder: str) -> DataFrame:
 def late_rows_by_crawl(spark: SparkSession, folder: str) -> DataFrame:
     """Rows per crawl file scraped more than a day before the crawl."""
     return history.late_rows_by_crawl(read_table(spark, folder, "listings"))
+
+
+# Market questions across crawls ---------------------------------------------
+
+def fill_missing_categories(spark: SparkSession, folder: str) -> DataFrame:
+    """The likeliest category of every processed listing that has a name but no category."""
+    return categories.suggest_categories(processed_listings(spark, folder))
+
+
+def category_inflation(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly price index per category and overall."""
+    return weekly.category_inflation(weekly.weekly_prices(read_table(spark, folder, "listings")))
+
+
+def price_followers(spark: SparkSession, folder: str) -> DataFrame:
+    """Correlation of each store's weekly price moves with every other store's a week later."""
+    return weekly.price_followers(weekly.weekly_prices(read_table(spark, folder, "listings")), matched_listings(spark, folder))
+
+
+def basket_costs(spark: SparkSession, folder: str) -> DataFrame:
+    """Cost of each city's basket of matched products at every store and pair of stores."""
+    current = offers.current_offers(raw_listings(spark, folder))
+    return offers.basket_costs(offers.grouped_offers(current, matched_listings(spark, folder)))

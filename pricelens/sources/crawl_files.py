@@ -134,8 +134,8 @@ def layer_report(listings: DataFrame) -> DataFrame:
     )
 
 
-def merge_crawl_by_id(listings: DataFrame, keep_unkeyed: str = "all") -> DataFrame:
-    """First row per product id within each crawl file.
+def merge_crawl_by_id(listings: DataFrame, keep_unkeyed: str = "all", more: tuple[str, ...] = ()) -> DataFrame:
+    """First row per product id within each crawl file, with the columns ``more`` besides the usual ones.
 
     Rows without an id follow ``keep_unkeyed``: ``all`` keeps them,
     ``none`` drops them and ``first`` keeps the first such row per crawl.
@@ -144,7 +144,7 @@ def merge_crawl_by_id(listings: DataFrame, keep_unkeyed: str = "all") -> DataFra
     """
     if keep_unkeyed not in ("all", "none", "first"):
         raise ValueError("keep_unkeyed must be 'all', 'none' or 'first'")
-    cols = ["row_ord", SOURCE_FILE, "store", "city", "product_id", "name", "price"]
+    cols = ["row_ord", SOURCE_FILE, "store", "city", "product_id", "name", "price", *more]
     keyed = has_key(F.col("product_id"))
     row = F.struct(*[F.col(c) for c in cols])
     firsts = (
