@@ -10,7 +10,9 @@ and descendant combinators.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
 from html.parser import HTMLParser
 
 VOID_TAGS = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
@@ -126,19 +128,16 @@ def _matches(node: Node, parts) -> bool:
     return True
 
 
-def select(root: Node, selector: str) -> list[Node]:
+@lru_cache(maxsize=256)
+def _chains(selector: str) -> list[list]:
+    """Each alternative of a selector list, as its compounds from the outermost in."""
+    return [[_compound(p) for p in alt.split()] for alt in selector.split(",") if alt.strip()]
+
+
+def select(root: Node, selector: str) -> Iterator[Node]:
     """Nodes under ``root`` matching a selector list, in document order."""
-    found: list[Node] = []
-    seen: set[int] = set()
-    alts = [[_compound(p) for p in alt.split()] for alt in selector.split(",") if alt.strip()]
-    for node in root.descendants():
-        for chain in alts:
-            if _matches(node, chain[-1]) and _ancestors_match(node, chain[:-1]):
-                if id(node) not in seen:
-                    seen.add(id(node))
-                    found.append(node)
-                break
-    return found
+    chains = _chains(selector)
+    return (n for n in root.descendants() if any(_matches(n, c[-1]) and _ancestors_match(n, c[:-1]) for c in chains))
 
 
 def _ancestors_match(node: Node, chain) -> bool:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -24,3 +26,12 @@ def parse_price_text(c: Column) -> Column:
     s = F.regexp_replace(c, ",", "")
     num = F.regexp_extract(s, r"([0-9]+(\.[0-9]+)?)", 1)
     return F.when(num != "", num.try_cast("double"))
+
+
+_NUMBER = re.compile(r"[0-9]+(?:\.[0-9]+)?")
+
+
+def price_in_text(text: str) -> float | None:
+    """:func:`parse_price_text` for one text: the first unsigned decimal once commas are removed."""
+    found = _NUMBER.search(text.replace(",", ""))
+    return float(found[0]) if found else None

@@ -24,7 +24,7 @@ from pricelens.plans import runs
 from pricelens.schemas import MATCHED, PROCESSED
 from pricelens.session import materialize, release_stages, warehouse_dir
 from pricelens.sources import captures as cap
-from pricelens.sources import crawl_files, extract, layers, pages
+from pricelens.sources import crawl_files, extract, layers, pages, triage
 from pricelens.sources.crawl_files import load_raw_listings
 from pricelens.sources.layers import new_run_id
 from pricelens.tables import read_table
@@ -667,3 +667,11 @@ def basket_costs(spark: SparkSession, folder: str) -> DataFrame:
     """Cost of each city's basket of matched products at every store and pair of stores."""
     current = offers.current_offers(raw_listings(spark, folder))
     return offers.basket_costs(offers.grouped_offers(current, matched_listings(spark, folder)))
+
+
+def triage_captures(spark: SparkSession, folder: str) -> DataFrame:
+    """Status of every capture; empty and broken ones are also written to a quarantine table."""
+    captures = read_table(spark, folder, "captures")
+    sorted_out = materialize(triage.triage_captures(captures))
+    layers.write_snapshot(triage.quarantined(captures, sorted_out), _run_root(spark, "triage"), "quarantine", new_run_id())
+    return sorted_out

@@ -22,9 +22,9 @@ from pricelens.schemas import NUMERIC_COLUMNS, PROCESSED, PROCESSED_COLUMNS, RAW
 # ISO date-time: 'T' or space, optional fraction, optional 'Z' or numeric offset.
 ISO_TIMESTAMP = (
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?"
-    r"(Z|[+-][0-9]{2}:?[0-9]{2})?$"
+    r"(Z|[+-][0-9]{2}(:?[0-9]{2})?)?$"
 )
-_HAS_OFFSET = r"(Z|[+-][0-9]{2}:?[0-9]{2})$"
+_HAS_OFFSET = r"(Z|[+-][0-9]{2}(:?[0-9]{2})?)$"
 
 # Stock words, compared after lower-casing the whole cell (no trimming).
 TRUE_WORDS = ["true", "1", "yes"]
@@ -37,7 +37,7 @@ DATA_COLUMNS = list(RAW_TEXT_COLUMNS)
 def parse_utc_timestamp(c: Column) -> Column:
     """Timestamp of an ISO text; naive times are UTC; anything else is null."""
     ok = c.rlike(ISO_TIMESTAMP)
-    zoned = F.when(c.rlike(_HAS_OFFSET), c).otherwise(F.concat(c, F.lit("Z")))
+    zoned = F.when(c.rlike(_HAS_OFFSET), F.regexp_replace(c, r"([+-][0-9]{2})$", "$1:00")).otherwise(F.concat(c, F.lit("Z")))
     return F.when(ok, zoned.try_cast("timestamp"))
 
 

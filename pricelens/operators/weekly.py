@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pricelens.config import DEFAULT, Params
 from pricelens.functions.prices import strict_double
 from pricelens.functions.text import block_category, has_key
+from pricelens.operators.correlate import pearson
 from pricelens.operators.history import crawl_time
 from pricelens.session import materialize
 from pricelens.sources.crawl_files import SOURCE_FILE, is_checkpoint_file, merge_crawl_by_id
@@ -77,4 +78,4 @@ def price_followers(weekly: DataFrame, matched: DataFrame) -> DataFrame:
     led = moves.select(F.col("store").alias("leader"), "city", "match_group_id", F.date_add("week", 7).alias("week"), F.col("move").alias("x"))
     pairs = led.join(moves.withColumnsRenamed({"store": "follower", "move": "y"}), ["city", "match_group_id", "week"]).where("leader != follower")
     varies = (F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))
-    return pairs.groupBy("leader", "follower").agg(F.count("*").alias("n"), F.when(varies, F.corr("x", "y")).alias("r"))
+    return pairs.groupBy("leader", "follower").agg(F.count("*").alias("n"), F.when(varies, pearson(F.col("y"), F.col("x"))).alias("r"))
