@@ -48,19 +48,17 @@ def with_average_rank(df: DataFrame, value: str, out: str, keys: list[str] | Non
     distinct values, so the sort only sees one row per value.
     """
     keys = keys or []
-    valued = df.where(F.col(value).isNotNull())
-    counts = valued.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_ties"))
+    counts = df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_ties"))
+    # All keys are numbered together over range partitions, so a key with very many values is spread like any other.
+    pos = with_global_position(counts, [F.col(c) for c in (*keys, value)], "_vpos")
+    # Each distinct value's first row position: the ties before it come from
+    # a prefix sum, taken per range partition with the same offset trick.
+    ranked = _prefix_sum(pos, "_vpos", "_ties", "_below")
     if keys:
-        w = Window.partitionBy(*keys).orderBy(value)
-        ranked = counts.withColumn(
-            "_below", F.coalesce(F.sum("_ties").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-        )
-    else:
-        pos = with_global_position(counts, [F.col(value)], "_vpos")
-        # Each distinct value's first row position: the ties before it come from
-        # a prefix sum, taken per range partition with the same offset trick.
-        ranked = _prefix_sum(pos, "_vpos", "_ties", "_below")
-    ranked = ranked.withColumn(out, F.col("_below") + (F.col("_ties") + 1) / 2.0).select(*keys, value, out)
+        ranked = materialize(ranked)
+        first = ranked.groupBy(*keys).agg(F.min("_below").alias("_before"))
+        ranked = ranked.join(first, keys).withColumn("_below", F.col("_below") - F.col("_before"))
+    ranked = ranked.select(*keys, value, (F.col("_below") + (F.col("_ties") + 1) / 2.0).alias(out))
     return df.join(ranked, [*keys, value], "left")
 
 

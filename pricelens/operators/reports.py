@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricelens.functions.ordering import with_global_position
+from pricelens.functions.quantiles import exact_quantiles
 from pricelens.functions.text import has_key
 
 GID = "match_group_id"
@@ -106,7 +107,7 @@ def trimmed_histogram(reps: DataFrame, measure: str = "group_spread_ratio", bins
     if measure not in ("group_spread_ratio", "group_cv"):
         raise ValueError("measure must be 'group_spread_ratio' or 'group_cv'")
     vals = reps.where(F.col(measure).isNotNull()).select(F.col(measure).alias("v"))
-    cut = vals.agg(F.percentile("v", quantile)).scalar()
+    cut = exact_quantiles(vals, "v", {"cut": quantile}).scalar()
     kept = vals.where(F.col("v") < cut)
     mean = kept.agg(F.avg("v")).scalar()
     return equal_width_histogram(kept, "v", bins).withColumn("trimmed_mean", mean).orderBy("bin")
@@ -158,7 +159,7 @@ def city_price_summary(processed: DataFrame) -> DataFrame:
 
 def city_price_distribution(processed: DataFrame, quantile: float = 0.95) -> DataFrame:
     """Box statistics of prices per city, for prices up to the global quantile."""
-    cap = processed.agg(F.percentile("price", quantile)).scalar()
+    cap = exact_quantiles(processed, "price", {"cap": quantile}).scalar()
     rows = processed.where(F.col("city").isNotNull() & (F.col("price") <= cap))
     return rows.groupBy("city").agg(
         F.count("price").alias("n"), F.min("price").alias("min_price"), F.percentile("price", 0.25).alias("q1"),
@@ -176,7 +177,7 @@ def chain_by_city(processed: DataFrame, store: str, category: str | None = None)
 
 def price_cap(processed: DataFrame, quantile: float = 0.99) -> Column:
     """Default explore cap: the floor of the price quantile, as a scalar subquery."""
-    return processed.agg(F.floor(F.percentile("price", quantile)).cast("bigint")).scalar()
+    return exact_quantiles(processed, "price", {"cap": quantile}).select(F.floor("cap")).scalar()
 
 
 def explore_facets(processed: DataFrame, quantile: float = 0.99) -> DataFrame:
@@ -186,8 +187,8 @@ def explore_facets(processed: DataFrame, quantile: float = 0.99) -> DataFrame:
         F.struct(F.lit("city").alias("facet"), F.col("city").alias("value")),
         F.struct(F.lit("category").alias("facet"), F.col("category").alias("value")),
     ))).where(F.col("value").isNotNull()).distinct().withColumn("cap", F.lit(None).cast("bigint"))
-    cap = processed.agg(F.floor(F.percentile("price", quantile)).cast("bigint").alias("cap")).select(
-        F.lit("price_cap").alias("facet"), F.lit(None).cast("string").alias("value"), "cap"
+    cap = exact_quantiles(processed, "price", {"cap": quantile}).select(
+        F.lit("price_cap").alias("facet"), F.lit(None).cast("string").alias("value"), F.floor("cap").alias("cap")
     )
     return vals.unionByName(cap).orderBy("facet", "value")
 

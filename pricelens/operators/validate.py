@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricelens.config import DEFAULT, Params
+from pricelens.functions.quantiles import exact_quantiles
 
 REQUIRED_COLUMNS = ["store", "city", "name", "price"]
 MISSING_CHECK_COLUMNS = ["name", "price", "category", "store", "city"]
@@ -93,11 +94,13 @@ def global_outlier_checks(df: DataFrame, params: Params = DEFAULT, exact: bool =
     The statistics are one scalar subquery; the counts are a second pass.
     """
     prices = df.where(F.col("price").isNotNull()).select("price")
-    q = (lambda p: F.percentile("price", p)) if exact else (lambda p: F.percentile_approx("price", p, 10000).cast("double"))
-    st = prices.agg(F.struct(
-        F.count(F.lit(1)).alias("n"), F.avg("price").alias("mean"), F.stddev_pop("price").alias("sd"),
-        q(0.25).alias("q1"), q(0.75).alias("q3"),
-    )).scalar()
+    quartiles = {"q1": 0.25, "q3": 0.75}
+    if exact:
+        fences = exact_quantiles(prices, "price", quartiles)
+    else:
+        fences = prices.agg(*(F.percentile_approx("price", p, 10000).cast("double").alias(q) for q, p in quartiles.items()))
+    moments = prices.agg(F.avg("price").alias("mean"), F.stddev_pop("price").alias("sd"))
+    st = moments.crossJoin(fences).select(F.struct("*")).scalar()
     p = F.col("price")
     iqr = st["q3"] - st["q1"]
     counts = prices.agg(

@@ -7,15 +7,15 @@ which every scalar is read as text so that numbers and strings both
 survive, then explodes the arrays with their positions and applies the
 field rules as column expressions. Bad or cut-off JSON parses to null and
 yields no rows. Everything stays in the JVM except the nested-object
-harvest, which walks arbitrary documents in ``mapInPandas``.
+harvest, which walks arbitrary documents in ``mapInArrow``.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,15 +31,30 @@ CURRENCY = "PKR"
 ITEM_ARRAY_KEYS = ["data", "items", "products", "results", "hits", "docs"]
 
 
-def spread_payloads(payloads: DataFrame) -> DataFrame:
-    """Payloads hashed by capture id over the Python parallelism, ready for ``mapInPandas``.
+#: Columns of a capture that extracted rows keep.
+CARRIED = ("capture_id", "store", "city", "context")
+_ARROW = {"long": pa.int64(), "int": pa.int32(), "double": pa.float64(), "string": pa.string()}
 
-    Parsing a page in Python costs far more than its bytes suggest, so the
-    work is spread explicitly rather than left to the input's file splits.
+
+def parse_bodies(captures: DataFrame, parse: Callable[[str], Iterable[tuple]], fields: str) -> DataFrame:
+    """The rows that ``parse`` finds in each body, as ``fields``, with the capture's id, store, city and context.
+
+    Parsing a page in Python costs far more than its bytes suggest, so
+    captures are spread over the Python parallelism instead of following the
+    input's file splits.
     """
-    spark = payloads.sparkSession
+    schema = f"capture_id long, store string, city string, context string, {fields}"
+    types = [(name, _ARROW[kind]) for name, kind in (f.split() for f in schema.split(","))]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = [(*carried, *row) for *carried, body in zip(*(c.to_pylist() for c in batch.columns)) for row in parse(body or "")]
+            columns = zip(*rows) if rows else [()] * len(types)
+            yield pa.record_batch([pa.array(c, kind) for c, (_, kind) in zip(columns, types)], [name for name, _ in types])
+
+    spark = captures.sparkSession
     ship_library(spark)
-    return payloads.repartition(python_parallelism(spark), "capture_id")
+    return captures.select(*CARRIED, "body").repartition(python_parallelism(spark), "capture_id").mapInArrow(run, schema)
 
 
 def of_kind(captures: DataFrame, *kinds: str) -> DataFrame:
@@ -62,8 +77,8 @@ def _json_of_kind(captures: DataFrame, *kinds: str) -> DataFrame:
     return of_kind(captures, *kinds).where(is_one_json_value(F.col("body")))
 
 
-def unwrap_items(captures: DataFrame, kinds: tuple[str, ...] = ("aliased", "tiered")) -> DataFrame:
-    """One row per item of each payload: (capture_id, pos, item as compact JSON).
+def unwrap_items(captures: DataFrame, kinds: tuple[str, ...] = ("aliased", "tiered"), carried: tuple[str, ...] = ("capture_id",)) -> DataFrame:
+    """One row per item of each payload: the ``carried`` columns, pos, and item as compact JSON.
 
     A bare top-level array is the item list; for an object the first of
     the keys data, items, products, results, hits, docs holding an array.
@@ -73,7 +88,7 @@ def unwrap_items(captures: DataFrame, kinds: tuple[str, ...] = ("aliased", "tier
     # A value that isn't an array is null under this schema, whatever text it holds.
     top = F.from_json(F.col("body"), "struct<" + ", ".join(f"{k}: array<string>" for k in ITEM_ARRAY_KEYS) + ">")
     items = F.coalesce(F.from_json("body", "array<string>"), *[top[k] for k in ITEM_ARRAY_KEYS])
-    return caps.select("capture_id", F.posexplode_outer(items).alias("pos", "item")).where(F.col("pos").isNotNull())
+    return caps.select(*carried, F.posexplode_outer(items).alias("pos", "item")).where(F.col("pos").isNotNull())
 
 
 _VARIANTS_SCHEMA = (
@@ -283,11 +298,10 @@ def extract_aliased(captures: DataFrame) -> DataFrame:
     the capture address's scheme and host. The capture context, when not
     blank, wins as category.
     """
-    items = unwrap_items(captures, ("aliased",))
-    caps = of_kind(captures, "aliased").select("capture_id", "store", "city", "url", "context")
+    items = unwrap_items(captures, ("aliased",), (*CARRIED, "url"))
     keys = sorted(set(ALIAS_NAME_KEYS + ALIAS_PRICE_KEYS + ["image", "category", "brand"]))
     obj = F.from_json("item", "struct<" + ", ".join(f"{k}: string" for k in keys) + ">")
-    rows = items.join(caps, "capture_id").select("*", obj.alias("o"))
+    rows = items.select("*", obj.alias("o"))
     name = F.coalesce(*[F.when(F.length(collapse_ws(F.col(f"o.{k}"))) > 2, collapse_ws(F.col(f"o.{k}"))) for k in ALIAS_NAME_KEYS])
     price = F.coalesce(*[F.when(parse_price_text(F.col(f"o.{k}")) > 0, parse_price_text(F.col(f"o.{k}"))) for k in ALIAS_PRICE_KEYS])
     host = F.regexp_extract(F.col("url"), r"^([A-Za-z][A-Za-z0-9+.-]*://[^/?#]+)", 1)
@@ -308,9 +322,6 @@ NESTED_PRICE_KEYS = ("price", "final_price", "special_price", "sale_price", "reg
 NESTED_CATEGORY_KEYS = ("category", "category_name", "categoryName", "type_name")
 NESTED_BRAND_KEYS = ("brand", "brand_name", "brandName", "manufacturer")
 
-NESTED_SCHEMA = "capture_id long, pos int, name string, price double, brand string, category string"
-
-
 def _nested_price(v) -> float | None:
     """A price value: numbers as they are, text by its first unsigned decimal (commas removed)."""
     if v is None or isinstance(v, bool):
@@ -358,26 +369,16 @@ def harvest_document(doc: object, max_depth: int = 8) -> list[tuple[str, float,
 def harvest_nested(captures: DataFrame, max_depth: int = 8) -> DataFrame:
     """Product-like objects found anywhere in arbitrary JSON payloads, up to ``max_depth``.
 
-    Each payload is walked independently inside ``mapInPandas`` (document
-    order matters and JSON recursion has no column expression), so the work
-    is spread over all captures' partitions.
+    Each payload is walked on its own in Python, as document order matters
+    and JSON recursion has no column expression.
     """
 
-    def walk(batches):
-        for pdf in batches:
-            rows = []
-            for cid, body in zip(pdf["capture_id"], pdf["body"]):
-                try:
-                    doc = json.loads(body)
-                except (TypeError, ValueError, RecursionError):  # the last for too deep a document
-                    continue
-                for i, (name, price, brand, cat) in enumerate(harvest_document(doc, max_depth)):
-                    rows.append((int(cid), i, name, price, brand or None, cat or None))
-            yield pd.DataFrame(rows, columns=["capture_id", "pos", "name", "price", "brand", "category"]).astype(
-                {"capture_id": "int64", "pos": "int32", "price": "float64"}
-            )
-
-    spread = spread_payloads(of_kind(captures, "nested").select("capture_id", "body"))
-    found = spread.mapInPandas(walk, NESTED_SCHEMA)
-    caps = of_kind(captures, "nested").select("capture_id", "store", "city", "context")
-    return found.join(caps, "capture_id").withColumn("category", F.coalesce("category", _text(F.col("context"))))
+    def walk(body: str) -> list[tuple]:
+        try:
+            found = harvest_document(json.loads(body), max_depth)
+        except (ValueError, RecursionError):  # the last for too deep a document
+            return []
+        return [(i, name, price, brand or None, category or None) for i, (name, price, brand, category) in enumerate(found)]
+
+    found = parse_bodies(of_kind(captures, "nested"), walk, "pos int, name string, price double, brand string, category string")
+    return found.withColumn("category", F.coalesce("category", _text(F.col("context"))))

@@ -22,26 +22,18 @@ CURRENCY = "PKR"
 ORIGIN_COLUMNS = ["capture_id", "pass", "pos", "kind", "branch"]
 
 
-def to_listings(rows: DataFrame, captures: DataFrame, kind: str, pos: Column | str = "pos") -> DataFrame:
+def to_listings(rows: DataFrame, kind: str, pos: Column | str = "pos") -> DataFrame:
     """Project extractor output onto the raw listing fields as text.
 
-    Missing fields are null, the currency is PKR, supplied strings have
-    white space collapsed, and the capture time becomes ``scraped_at``.
-    Extra fields of the extractor are dropped.
+    Missing fields are null, the currency is PKR, and supplied strings have
+    white space collapsed. Extra fields of the extractor are dropped. What
+    only the capture knows is added by :func:`with_origin`.
     """
-    meta = captures.select(
-        "capture_id", F.col("pass"), F.col("branch").alias("_cap_branch"), F.col("captured_at"), F.col("url").alias("_url"),
-    )
-    df = rows.join(meta, "capture_id")
-    have = set(df.columns)
+    have = set(rows.columns)
     cols = []
     for c in RAW_TEXT_COLUMNS:
         if c == "currency":
             v = F.lit(CURRENCY)
-        elif c == "scraped_at":
-            v = F.date_format(F.col("captured_at"), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
-        elif c == "product_url" and c not in have:
-            v = F.col("_url")
         elif c in have:
             v = F.col(c).cast("string")
             if c in ("name", "brand", "category", "description"):
@@ -49,13 +41,28 @@ def to_listings(rows: DataFrame, captures: DataFrame, kind: str, pos: Column | s
         else:
             v = F.lit(None).cast("string")
         cols.append(v.alias(c))
-    branch = F.col("branch") if "branch" in have else F.col("_cap_branch")
+    branch = F.col("branch") if "branch" in have else F.lit(None)
     p = F.col(pos) if isinstance(pos, str) else pos
-    return df.select(
-        *cols, "capture_id", "pass", p.cast("long").alias("pos"), F.lit(kind).alias("kind"), branch.cast("string").alias("branch")
+    return rows.select(
+        *cols, "capture_id", p.cast("long").alias("pos"), F.lit(kind).alias("kind"), branch.cast("string").alias("branch")
     )
 
 
+#: Kinds whose payloads hold addresses and branches of their own; a missing one stays missing.
+_OWN_URL, _OWN_BRANCH = ("discounted",), ("tiered",)
+
+
+def with_origin(listings: DataFrame, captures: DataFrame) -> DataFrame:
+    """Add each row's crawl pass, capture time, and the address and branch of its capture where its kind has none."""
+    meta = captures.select("capture_id", "pass", F.col("branch").alias("_branch"), "captured_at", F.col("url").alias("_url"))
+    df = listings.join(meta, "capture_id").withColumns({
+        "scraped_at": F.date_format(F.col("captured_at"), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"),
+        "product_url": F.when(F.col("kind").isin(*_OWN_URL), F.col("product_url")).otherwise(F.col("_url")),
+        "branch": F.when(F.col("kind").isin(*_OWN_BRANCH), F.col("branch")).otherwise(F.col("_branch")),
+    })
+    return df.select(*RAW_TEXT_COLUMNS, *ORIGIN_COLUMNS)
+
+
 def capture_listings(captures: DataFrame, unbranded_stores: tuple[str, ...] = ()) -> DataFrame:
     """Raw listing rows of every product payload, with their origin columns.
 
@@ -65,23 +72,23 @@ def capture_listings(captures: DataFrame, unbranded_stores: tuple[str, ...] = ()
     variants = cap.of_kind(captures, "variants")
     branded = variants.where(~F.col("store").isin(list(unbranded_stores))) if unbranded_stores else variants
     parts = [
-        to_listings(cap.flatten_variants(branded), captures, "variants",
+        to_listings(cap.flatten_variants(branded), "variants",
                     F.col("product_pos").cast("long") * F.lit(1 << 32) + F.col("variant_pos")),
-        to_listings(cap.extract_tiered_prices(captures), captures, "tiered"),
-        to_listings(cap.extract_discounted(captures), captures, "discounted"),
-        to_listings(cap.extract_aliased(captures), captures, "aliased"),
-        to_listings(cap.harvest_nested(captures), captures, "nested"),
-        to_listings(pages.extract_cards(captures), captures, "cards"),
-        to_listings(pages.extract_id_cards(captures), captures, "id_cards", "card"),
+        to_listings(cap.extract_tiered_prices(captures), "tiered"),
+        to_listings(cap.extract_discounted(captures), "discounted"),
+        to_listings(cap.extract_aliased(captures), "aliased"),
+        to_listings(cap.harvest_nested(captures), "nested"),
+        to_listings(pages.extract_cards(captures), "cards"),
+        to_listings(pages.extract_id_cards(captures), "id_cards", "card"),
     ]
     if unbranded_stores:
         ub = variants.where(F.col("store").isin(list(unbranded_stores)))
-        parts.append(to_listings(cap.flatten_unbranded_variants(ub), captures, "variants",
+        parts.append(to_listings(cap.flatten_unbranded_variants(ub), "variants",
                                  F.col("product_pos").cast("long") * F.lit(1 << 32) + F.col("variant_pos")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out
+    return with_origin(out, captures)
 
 
 def merge_passes_by_name(rows: DataFrame) -> DataFrame:
