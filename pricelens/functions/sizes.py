@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from pricelens.functions.text import collapse_ws
+
 # Unit words accepted after a number (any case) and the canonical unit each maps to.
 UNIT_WORDS = {
     "l": "L", "ltr": "L", "litre": "L", "liter": "L", "litres": "L", "liters": "L",
@@ -44,6 +46,11 @@ def size_from_name(name: Column) -> tuple[Column, Column]:
     )
 
 
+def without_sizes(name: Column) -> Column:
+    """A name without any number-and-unit, with single spaces."""
+    return collapse_ws(F.regexp_replace(name, SIZE_PATTERN, " "))
+
+
 def unit_price(price: Column, quantity: Column, unit: Column) -> Column:
     """Price per unit, per 100 for g and ml, 4 decimals; null for missing or zero quantity."""
     scale = F.when(unit.isin(PER_HUNDRED_UNITS), F.lit(100.0)).otherwise(F.lit(1.0))

@@ -19,7 +19,7 @@ from pricelens.functions.ordering import with_global_position
 from pricelens.functions.prices import parse_price_text as parse_price_value
 from pricelens.functions.text import clean_category
 from pricelens.operators import (accuracy, categories, clean, correlate, history, large_blocks, match, metrics, offers,
-                                 prices, reports, validate, weekly)
+                                 prices, products, promotions, reports, validate, weekly)
 from pricelens.plans import runs
 from pricelens.schemas import MATCHED, PROCESSED
 from pricelens.session import materialize, release_stages, warehouse_dir
@@ -675,3 +675,25 @@ def triage_captures(spark: SparkSession, folder: str) -> DataFrame:
     sorted_out = materialize(triage.triage_captures(captures))
     layers.write_snapshot(triage.quarantined(captures, sorted_out), _run_root(spark, "triage"), "quarantine", new_run_id())
     return sorted_out
+
+
+def find_promotions(spark: SparkSession, folder: str) -> DataFrame:
+    """Temporary price cuts of ten percent or more, with their length and depth."""
+    return promotions.find_promotions(promotions.valid_crawl_prices(read_table(spark, folder, "listings")))
+
+
+def find_copied_city_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each store's prices in one city are those of another city times a constant."""
+    return promotions.find_copied_prices(promotions.valid_crawl_prices(read_table(spark, folder, "listings")))
+
+
+def pack_size_savings(spark: SparkSession, folder: str) -> DataFrame:
+    """Unit prices of each product's pack sizes at a store, against its smallest pack."""
+    return products.pack_size_savings(processed_listings(spark, folder))
+
+
+def product_master(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per product across stores, cities and crawls; the product of every listing is written to a table."""
+    raw = raw_listings(spark, folder)
+    path = layers.write_snapshot(products.link_products(raw), _run_root(spark, "products"), "listing_products", new_run_id())
+    return products.product_master(raw, spark.read.parquet(path))
