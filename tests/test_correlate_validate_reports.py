@@ -21,6 +21,7 @@ def test_p_values_against_t_table():
         n = df_ + 2
         r = t_crit / np.sqrt(df_ + t_crit ** 2)
         assert t_test_p(r, n) == pytest.approx(p, abs=5e-4)
+    assert t_test_p(0.9, 3) == pytest.approx(2 * np.arccos(0.9) / np.pi) and t_test_p(0.01, 10**9) == 0.0
     assert t_test_p(1.0, 12) == 0.0 and t_test_p(None, 12) is None and t_test_p(0.0, 12) == pytest.approx(1.0)
 
 
