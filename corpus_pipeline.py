@@ -17,6 +17,14 @@ from pricelens.session import materialize
 LEAST_PHRASE = 2.0
 
 
+def _unused(docs: DataFrame, name: str) -> str:
+    """A column name like ``name`` that ``docs`` doesn't have."""
+    taken = {c.lower() for c in docs.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents without letters, or in a language that no labelled text is in."""
     parser = language.train(docs.where(~language.held_out("doc_id")))
@@ -36,18 +44,22 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> Da
     Rows are told apart by a number of their own, so documents without an id
     take part as well; in a group they come after those with one.
     """
-    rows = materialize(docs.withColumn("_row", F.monotonically_increasing_id()))
-    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64(*docs.columns).alias("content"), "_row")
+    number = _unused(docs, "number")
+    rows = materialize(docs.withColumn(number, F.monotonically_increasing_id()))
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64(*docs.columns).alias("content"), F.col(number).alias("row"))
     found = ngram_join.similar_documents(rows.select(key.alias("key"), "text"), "key")
-    stays = found.where(F.col("key._row") == F.col("component_id._row")).select("key._row")
-    return rows.join(stays, "_row", "left_semi").select(*docs.columns)
+    stays = found.where(F.col("key.row") == F.col("component_id.row")).select(F.col("key.row").alias(number))
+    return rows.join(stays, number, "left_semi").select(*docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat or leave out documents so that each source has its share of words."""
-    taken = materialize(mixing.mix_sources(docs).where("copies > 0").select("row", "copies").distinct())
-    return docs.withColumn("row", F.xxhash64("doc_id", "text")).join(taken, "row").withColumn(
-        "copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select(*docs.columns)
+    number, copies = _unused(docs, "number"), _unused(docs, "copies")
+    # Repeated rows are numbered too, so that each is taken as often as it was drawn.
+    rows = materialize(docs.withColumn(number, F.monotonically_increasing_id()))
+    taken = mixing.mix_sources(rows.select(F.col(number).alias("doc_id"), "text", "source")).where("copies > 0").select(
+        F.col("doc_id").alias(number), F.col("copies").cast("int").alias(copies))
+    return rows.join(taken, number).withColumn(copies, F.explode(F.sequence(F.lit(1), F.col(copies)))).select(*docs.columns)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
