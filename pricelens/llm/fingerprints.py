@@ -142,9 +142,10 @@ def fingerprint_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     count = placed.count()
     before = placed.select(((F.col("pos") % F.lit(max(1, count))) + 1).alias("pos"), F.col("row").alias("giver_to"),
                            F.floor(F.col("size") / 2).cast("int").alias("half"))
-    chain = materialize(placed.select("pos", "row").join(before, "pos").drop("pos"))
+    chain = materialize(placed.select("pos", "id", "row").join(before, "pos").drop("pos"))
 
-    own = texts.join(chain.select("row", "giver_to", "half"), "row").withColumn("digests", paragraph_digests(F.col("text")))
+    # Both uses of the texts below need the same two columns, so Spark moves each text once.
+    own = texts.select("row", "text").join(chain, "row").withColumn("digests", paragraph_digests(F.col("text")))
     given = own.select(F.col("giver_to").alias("row"), F.expr("left(text, half)").alias("start"),
                        F.col("digests").alias("next_digests")).dropDuplicates(["row"])
     size = F.length("text")
