@@ -58,3 +58,17 @@ def test_tier_against_volatility(spark):
     tiers = spark.createDataFrame([("p", True), ("q", False)], "brand_clean string, premium boolean")
     found = correlate.tier_vs_volatility(spark.createDataFrame(rows, "brand_clean string, cv double"), tiers).first()
     assert found.n == 20 and found.point_biserial_r == pytest.approx(2 / 5 ** 0.5, abs=1e-4) and found.p_value < 0.001
+
+
+def test_overview_counts(spark, matched):
+    processed = spark.createDataFrame([("a", "x"), ("a", "y"), ("b", "x"), (None, "x"), ("b", None)], "store string, city string")
+    assert tuple(reports.overview_counts(processed, matched).first()) == (5, 2, 2, matched.count(), 3)
+
+
+def test_approximate_quantiles_are_near_their_rank(spark):
+    prices = sorted((i * 7919 % 10_007) / 4 for i in range(10_000))
+    table = spark.createDataFrame([(p,) for p in [*prices[::2], None, *prices[1::2]]], "price double").repartition(7)
+    found = reports.approx_price_quantiles(table, [0.0, 0.25, 0.5, 0.97, 1.0], 0.01).collect()
+    assert [r.p for r in found] == [0.0, 0.25, 0.5, 0.97, 1.0] and {r.n for r in found} == {10_000}
+    for r in found:
+        assert abs(prices.index(r.value) + 1 - r.p * 10_000) <= 101
