@@ -6,7 +6,9 @@ size stays spread over the cluster.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricelens.session import materialize
@@ -65,20 +67,26 @@ def pivot_pairs(members: DataFrame) -> DataFrame:
     return members.join(pivots, "key").where("id != a").select("a", F.col("id").alias("b")).distinct()
 
 
-def open_pairs(members: DataFrame, groups: DataFrame, most_bits: int) -> DataFrame:
-    """Pairs that share a key but lie in different groups so far, with ``sim`` differing in ``most_bits`` at most.
+def sketched_pairs(pairs: DataFrame, sketches: DataFrame, alike: Callable[[Column, Column], Column]) -> DataFrame:
+    """The pairs (``a``, ``b``) whose sketches are ``alike``; ``sketches`` lists ``id``, ``sketch``."""
+    left = sketches.select(F.col("id").alias("a"), F.col("sketch").alias("sa"))
+    right = sketches.select(F.col("id").alias("b"), F.col("sketch").alias("sb"))
+    return pairs.join(left, "a").join(right, "b").where(alike(F.col("sa"), F.col("sb"))).select("a", "b")
+
+
+def open_pairs(members: DataFrame, groups: DataFrame, sketches: DataFrame, alike: Callable[[Column, Column], Column]) -> DataFrame:
+    """Pairs that share a key but lie in different groups so far, with sketches that are ``alike``.
 
     ``groups`` lists ``id``, ``component_id``; ids that it lacks are groups
     of their own. Keys whose members are all in one group add nothing.
     """
-    own = members.join(groups, "id", "left").select("key", "id", "sim", F.coalesce("component_id", "id").alias("g"))
-    own = materialize(own)
+    own = materialize(members.join(groups, "id", "left").select("key", "id", F.coalesce("component_id", "id").alias("g")))
     split = own.groupBy("key").agg(F.min("g").alias("g0"), F.max("g").alias("g1")).where("g0 != g1").select("key")
-    mixed = own.join(split, "key", "left_semi")
+    mixed = materialize(own.join(split, "key", "left_semi").join(sketches, "id"))
     return (
-        mixed.select("key", F.col("id").alias("a"), F.col("g").alias("ga"), F.col("sim").alias("sa"))
-        .join(mixed.select("key", F.col("id").alias("b"), F.col("g").alias("gb"), F.col("sim").alias("sb")), "key")
-        .where("a < b and ga != gb").where(F.bit_count(F.col("sa").bitwiseXOR(F.col("sb"))) <= most_bits).select("a", "b").distinct()
+        mixed.select("key", F.col("id").alias("a"), F.col("g").alias("ga"), F.col("sketch").alias("sa"))
+        .join(mixed.select("key", F.col("id").alias("b"), F.col("g").alias("gb"), F.col("sketch").alias("sb")), "key")
+        .where("a < b and ga != gb").where(alike(F.col("sa"), F.col("sb"))).select("a", "b").distinct()
     )
 
 
