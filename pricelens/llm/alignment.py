@@ -8,7 +8,8 @@ then by halving the last step.
 
 Documents are handled in chunks of bounded size. A chunk lists each pair of
 linked ids once, with the number of its documents that have it, so the count
-over the corpus moves chunks' lists instead of documents' links.
+over the corpus moves chunks' lists instead of documents' links. Every document
+keeps a row of its own with a share of that list, so no row is as large as a chunk.
 """
 
 from __future__ import annotations
@@ -21,8 +22,10 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import tiktoken
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -55,8 +58,8 @@ class ByteTokenizer:
         self._encoding = tiktoken.Encoding(
             "file", pat_str=self.PATTERN, mergeable_ranks={self.tokens[i]: i for i in vocab.values()}, special_tokens={})
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
-        return [self._encoding.encode_ordinary(t) for t in texts]
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(self._encoding.encode_ordinary(t), np.int64) for t in texts]
 
 
 class PieceTokenizer:
@@ -68,8 +71,8 @@ class PieceTokenizer:
         self.tokens = [bytes([int(p[3:5], 16)]) if self._model.is_byte(i) else b"" if self._model.is_control(i) or self._model.is_unknown(i)
                        else p.replace("▁", " ").encode() for i in ids if (p := self._model.id_to_piece(i)) is not None]
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
-        return self._model.encode([t[1:] for t in texts], num_threads=1)
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(self._model.encode(t[1:]), np.int64) for t in texts]
 
 
 def gallop(short: np.ndarray, long: np.ndarray, start: np.ndarray) -> np.ndarray:
@@ -127,7 +130,7 @@ class Alignment:
     def _encode(tokenizer, texts: list[str], whole: list[bytes]) -> tuple[np.ndarray, ...]:
         lists = tokenizer.encode(texts)
         sizes = np.array([len(x) for x in lists], np.int64)
-        ids = np.concatenate([np.zeros(0, np.int64), *(np.array(x, np.int64) for x in lists)])
+        ids = np.concatenate([np.zeros(0, np.int64), *lists])
         joined = pa.array(tokenizer.tokens, pa.large_binary()).take(pa.array(ids))
         offsets = np.frombuffer(joined.buffers()[1], np.int64)[: len(ids) + 1] if len(ids) else np.zeros(1, np.int64)
         data, stops = memoryview(joined.buffers()[2] or b"").cast("B"), offsets[np.cumsum(sizes)]
@@ -190,26 +193,31 @@ def _tokenizers(byte_file: bytes, piece_file: bytes) -> tuple[ByteTokenizer, Pie
     return ByteTokenizer(byte_file), PieceTokenizer(piece_file)
 
 
-_CHUNK = """id array<string>, n_a array<long>, n_b array<long>, n_groups array<long>, n_links array<long>,
-    groups_sha256 array<string>, n_pairs array<long>, pair array<int>, times array<long>, pairs array<long>, docs array<long>"""
+_LINKED = "id string, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string"
+_ALIGNED = """chunk long, id string, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string,
+    pair array<int>, times array<long>, start int, pairs array<long>, docs array<long>"""
 
 
 def _align_chunks(files):
-    """One row per chunk: the texts' own figures, their pairs as places in the chunk's list, and that list."""
+    """One row per text: its figures, its pairs as places in its chunk's list, and a share of that list from ``start``."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         both = _tokenizers(*files.value)
-        for batch in slices(batches, "text", CHUNK):
+        first = TaskContext.get().partitionId() << 32
+        for chunk, batch in enumerate(slices(batches, "text", CHUNK), first):
             found = Alignment(batch.column(1).to_pylist(), both)
             rows, sizes = batch.num_rows, found.group_sizes()
             text, pair, times = found.links()
             pairs, at, docs = np.unique(pair, return_inverse=True, return_counts=True)
             groups = found.group_texts(tuple(len(t.tokens) for t in both))
-            columns = [batch.column(0).to_pylist(), *found.sizes, np.bincount(found.texts, minlength=rows),
+            own = np.append(0, np.cumsum(np.bincount(text, minlength=rows)))
+            share = np.arange(rows + 1) * len(pairs) // rows
+            columns = [np.full(rows, chunk), batch.column(0), *found.sizes, np.bincount(found.texts, minlength=rows),
                        np.bincount(found.texts, sizes[0] * sizes[1], rows).astype(np.int64),
                        [hashlib.sha256(g.encode()).hexdigest() if g else "" for g in groups],
-                       np.bincount(text, minlength=rows), at.astype(np.int32), times, pairs, docs]
-            yield pa.record_batch({name: _one_list(c) for name, c in zip(_names(_CHUNK), columns)})
+                       _lists(own, at.astype(np.int32)), _lists(own, times),
+                       share[:-1].astype(np.int32), _lists(share, pairs), _lists(share, docs)]
+            yield pa.record_batch([pa.array(c) if isinstance(c, (list, np.ndarray)) else c for c in columns], _names(_ALIGNED))
 
     return run
 
@@ -218,30 +226,23 @@ def _names(schema: str) -> list[str]:
     return [field.split()[0] for field in schema.split(",")]
 
 
-def _one_list(values) -> pa.Array:
-    values = pa.array(values, pa.string()) if isinstance(values, list) else pa.array(values)
-    return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
-
-
-_LINKED = "id string, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string"
+def _lists(offsets: np.ndarray, values: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(values))
 
 
-def _add_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Chunks, with the corpus's count of each pair in their lists, to one row per document."""
-    for batch in batches:
-        for i in range(batch.num_rows):
-            row = {name: batch.column(name)[i].values for name in batch.schema.names if batch.column(name)[i].is_valid}
-            out = {name: row[name] for name in _names(_LINKED) if name in row}
-            rows, count, best = len(row["id"]), np.zeros(len(row["pairs"]), np.int64), np.zeros(len(row["pairs"]), np.int64)
-            if "marks" in row:
-                at, n, top = (x.to_numpy(zero_copy_only=False) for x in row["marks"].flatten())
-                count[at], best[at] = n, top
-            text, pair = np.repeat(np.arange(rows), row["n_pairs"].to_numpy()), row["pair"].to_numpy()
-            for name, value in (("n_best", best), ("count_sum", count)):
-                total = np.zeros(rows, np.int64)
-                np.add.at(total, text, row["times"].to_numpy() * value[pair])
-                out[name] = pa.array(total)
-            yield pa.record_batch([out[name] for name in _names(_LINKED)], _names(_LINKED))
+def _add_counts(texts: pa.Table, marks: pa.Table) -> pa.Table:
+    """The figures of a chunk's texts, from the corpus's count of each pair in its list."""
+    at, n, top = (marks.column(name).to_numpy() for name in ("at", "n", "best"))
+    count, best = np.zeros((2, at.max(initial=-1) + 1), np.int64)
+    count[at], best[at] = n, top
+    sizes = pc.list_value_length(texts.column("pair")).to_numpy()
+    pair, times = (pc.list_flatten(texts.column(name)).to_numpy() for name in ("pair", "times"))
+    text = np.repeat(np.arange(len(sizes)), sizes)
+    for name, value in (("n_best", best), ("count_sum", count)):
+        total = np.zeros(len(sizes), np.int64)
+        np.add.at(total, text, times * value[pair])
+        texts = texts.append_column(name, pa.array(total))
+    return texts.select(_names(_LINKED))
 
 
 def count_links(docs: DataFrame, byte_file: bytes, piece_file: bytes, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -260,14 +261,15 @@ def count_links(docs: DataFrame, byte_file: bytes, piece_file: bytes, id_col: st
     Columns other than the two named are not read.
     """
     kind, texts, files = _prepare(docs, byte_file, piece_file, id_col, text_col)
-    chunks = materialize(texts.mapInArrow(_align_chunks(files), _CHUNK).withColumn("chunk", F.monotonically_increasing_id()))
-    listed = chunks.select("chunk", F.posexplode(F.arrays_zip("pairs", "docs")).alias("at", "p")).select("chunk", "at", "p.*")
+    aligned = materialize(texts.mapInArrow(_align_chunks(files), _ALIGNED))
+    listed = aligned.select("chunk", "start", F.posexplode(F.arrays_zip("pairs", "docs")).alias("i", "p")).select(
+        F.col("chunk").alias("of"), (F.col("start") + F.col("i")).alias("at"), "p.*")
     counts = materialize(listed.groupBy("pairs").agg(F.sum("docs").alias("n")))
     first = F.floor(F.col("pairs") / PAIR)
     best = counts.groupBy(first.alias("a")).agg(F.max("n").alias("most"))
     marked = counts.withColumn("a", first).join(best, "a").select("pairs", "n", (F.col("n") == F.col("most")).cast("long").alias("best"))
-    marks = listed.join(marked, "pairs").groupBy("chunk").agg(F.collect_list(F.struct("at", "n", "best")).alias("marks"))
-    found = chunks.join(marks, "chunk", "left").drop("chunk", "docs").mapInArrow(_add_counts, _LINKED)
+    marks = listed.join(marked, "pairs").select("of", "at", "n", "best")
+    found = aligned.drop("start", "pairs", "docs").groupBy("chunk").cogroup(marks.groupBy("of")).applyInArrow(_add_counts, _LINKED)
     return found.withColumn("id", F.col("id").cast(kind)).withColumnRenamed("id", id_col)
 
 

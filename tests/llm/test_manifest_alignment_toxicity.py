@@ -106,6 +106,17 @@ def test_links_equal_those_of_a_plain_search(spark):
     assert alignment.count_links(docs.limit(0), *files).count() == 0
 
 
+def test_aligned_rows_stay_as_small_as_their_texts(spark):
+    words = "river mill boat grain market spring north stone".split()
+    texts = [" ".join(random.Random(i).choices(words, k=40)) for i in range(400)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    files = spark.sparkContext.broadcast((jobs.read_model(name=jobs.BYTE_MODEL), jobs.read_model()))
+    rows = docs.select(F.col("doc_id").cast("string").alias("id"), "text").mapInArrow(alignment._align_chunks(files), alignment._ALIGNED).collect()
+    assert len(rows) == len(texts) and len({r.chunk for r in rows}) == 1
+    assert max(len(r.pair) + len(r.pairs) for r in rows) <= 100
+    assert [r.start for r in rows[1:]] == [r.start + len(r.pairs) for r in rows[:-1]]
+
+
 def test_gallop_finds_the_first_value_that_is_not_smaller():
     rng = np.random.default_rng(3)
     for _ in range(50):
