@@ -1,7 +1,7 @@
 """Find licence notices in text and name the licence family.
 
 A logistic regression over the word n-grams of such notices, trained here from notices of
-each family and from other text, gives every paragraph a family or none. A paragraph whose best family is less likely than nearly
+each family and from all other text of the corpus, gives every paragraph a family or none. A paragraph whose best family is less likely than nearly
 all other text of the corpus gets at most is ``unknown``. A named family is
 confirmed by comparing the paragraph with the family's notices. Everything
 over text is a DataFrame expression.
@@ -10,8 +10,10 @@ over text is a DataFrame expression.
 from __future__ import annotations
 
 import re
+from functools import reduce
+from operator import or_
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel, NGram, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -61,8 +63,11 @@ OTHER = (
 #: What likely grants a licence, and so can't serve as an example of text that doesn't. All text is classified.
 _GRANTING = (r"(?i)permission is hereby|redistribution and use|except in compliance|spdx|under (the |an? )?([\w.-]+ ){0,5}licen[cs]e|"
              + "|".join(rf"\b{re.sub('[ -]', '[ -]', n)}\b" for names in NAMES.values() for n in names))
-#: Paragraphs of the corpus that join the training as text without a licence, and as many to calibrate.
-SAMPLE = 2_000
+#: Text without any of these grants nothing, which is quicker to see. Hyphens are spaces here.
+_HINTS = sorted({"permission is hereby", "redistribution and use", "except in compliance", "spdx", "licen"} | {
+    n.lower().replace("-", " ")[:4] for names in NAMES.values() for n in names if "licen" not in n.lower()})
+#: What the corpus's paragraphs weigh together in the training, at most; a notice weighs 20.
+CORPUS_WEIGHT = 2_000
 
 
 def _words(text: Column) -> Column:
@@ -75,44 +80,47 @@ def _vocabulary(texts: list[str], n: int) -> list[str]:
     return sorted({" ".join(words[i : i + n]) for words in split for i in range(len(words) - n + 1)})
 
 
-def _sample(docs: DataFrame, text_col: str) -> DataFrame:
-    """Distinct paragraphs that grant no licence, from the texts that come first by hash."""
-    texts = docs.where(F.length(text_col) > 0).select(F.xxhash64(text_col).alias("h"), F.substring(text_col, 1, 2000).alias("text"))
-    return texts.distinct().orderBy("h", "text").limit(SAMPLE).select(
-        F.posexplode(F.split("text", "\n")).alias("i", "text")).where(
-        (F.length("text") > 0) & ~F.col("text").rlike(_GRANTING)).dropDuplicates(["text"]).orderBy(F.xxhash64("text")).limit(2 * SAMPLE)
+def _other_text(docs: DataFrame, text_col: str, features: PipelineModel) -> DataFrame:
+    """All distinct paragraphs that grant no licence, as ``features`` and the number ``n`` that have them, in two halves by ``part``."""
+    hinted = F.exists(F.array(F.translate(F.lower("text"), "-", " ")), lambda t: reduce(or_, (F.contains(t, F.lit(h)) for h in _HINTS)))
+    texts = docs.select(F.explode(F.split(text_col, "\n")).alias("text")).where(
+        (F.length("text") > 0) & ~(hinted & F.col("text").rlike(_GRANTING)))
+    found = features.transform(texts.withColumn("w1", _words(F.col("text")))).select("features", F.xxhash64("text").alias("h")).distinct()
+    return found.groupBy("features", F.pmod(F.xxhash64("h"), F.lit(2)).alias("part")).agg(F.count("*").alias("n"))
 
 
 def train(docs: DataFrame, text_col: str = "text", unlike: float = 0.999) -> tuple[PipelineModel, float]:
     """The classifier, and the probability above which a family counts.
 
     ``unlike`` is the share of paragraphs without a licence whose best family
-    must stay below that probability; half of the sample trains, half calibrates.
+    must stay below that probability. All such paragraphs of ``docs`` take
+    part: half of them train, half calibrate.
     """
     spark: SparkSession = docs.sparkSession
     families = ["none", *NOTICES]
     made = [(float(families.index(f)), n, 20.0) for f, notices in NOTICES.items() for n in notices]
     made += [(float(families.index(f)), g.format(n), 5.0) for f, names in NAMES.items() for n in names for g in GRANTS]
     made += [(0.0, n, 20.0) for n in OTHER]
-    other = materialize(_sample(docs, text_col).withColumn("part", F.pmod(F.xxhash64("text", F.lit("part")), F.lit(2))))
-    rows = spark.createDataFrame(made, "label double, text string, weight double").union(
-        other.where("part = 0").select(F.lit(0.0), "text", F.lit(1.0))).withColumn("w1", _words(F.col("text")))
-    steps = [NGram(n=n, inputCol="w1", outputCol=f"w{n}") for n in (2, 3)]
     known = [text for _, text, _ in made]
+    steps = [NGram(n=n, inputCol="w1", outputCol=f"w{n}") for n in (2, 3)]
     steps += [CountVectorizerModel.from_vocabulary(_vocabulary(known, n), f"w{n}", f"f{n}").setBinary(True) for n in (1, 2, 3)]
-    steps += [VectorAssembler(inputCols=["f1", "f2", "f3"], outputCol="features"),
-              LogisticRegression(family="multinomial", regParam=0.001, elasticNetParam=0.2, maxIter=20, weightCol="weight")]
-    model = Pipeline(stages=steps).fit(rows.coalesce(1))
-    held = _classified(model, other.where("part = 1").select("text"))
-    cut = held.agg(F.percentile_approx("likely", unlike, 10000)).first()[0]
-    return model, max(0.5, min(0.95, cut or 0.0))
-
-
-def _classified(model: PipelineModel, paragraphs: DataFrame) -> DataFrame:
+    features = PipelineModel([*steps, VectorAssembler(inputCols=["f1", "f2", "f3"], outputCol="features")])
+    other = materialize(_other_text(docs, text_col, features))
+    trains = other.where("part = 0")
+    weight = min(1.0, CORPUS_WEIGHT / (trains.agg(F.sum("n")).first()[0] or 1))
+    rows = features.transform(spark.createDataFrame(made, "label double, text string, weight double").coalesce(1).withColumn(
+        "w1", _words(F.col("text")))).select("label", "features", "weight").union(
+        trains.select(F.lit(0.0), "features", F.col("n") * weight))
+    model = LogisticRegression(family="multinomial", regParam=0.001, elasticNetParam=0.2, maxIter=20, weightCol="weight").fit(rows)
+    # In steps of a ten-thousandth the counts stay few, however many paragraphs there are.
+    cut = _with_best(model.transform(other.where("part = 1"))).agg(F.percentile(F.round("likely", 4), unlike, F.col("n"))).first()[0]
+    return PipelineModel([*features.stages, model]), max(0.5, min(0.95, cut or 0.0))
+
+
+def _with_best(scored: DataFrame) -> DataFrame:
     """Adds the best family's number and its probability."""
-    chances = vector_to_array("probability")
-    scored = model.transform(paragraphs.withColumn("w1", _words(F.col("text")))).withColumn("p", F.slice(chances, 2, len(NOTICES)))
-    return scored.withColumn("likely", F.array_max("p")).withColumn("best", F.array_position("p", F.col("likely")).cast("int"))
+    found = scored.withColumn("p", F.slice(vector_to_array("probability"), 2, len(NOTICES)))
+    return found.withColumn("likely", F.array_max("p")).withColumn("best", F.array_position("p", F.col("likely")).cast("int"))
 
 
 def find_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", alike: float = 0.5) -> DataFrame:
@@ -134,7 +142,7 @@ def find_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     pairs = lambda words: F.array_distinct(F.transform(F.sequence(F.lit(0), F.greatest(F.lit(0), F.size(words) - 2)), lambda i: F.concat_ws(
         " ", F.get(words, i), F.get(words, i + 1))))
     templates = F.array(*(F.array(*(pairs(_words(F.lit(n))) for n in notices)) for notices in NOTICES.values()))
-    found = _classified(model, paragraphs).where(F.get(vector_to_array("probability"), F.lit(0)) < 0.5)
+    found = _with_best(model.transform(paragraphs.withColumn("w1", _words(F.col("text"))))).where(F.get(vector_to_array("probability"), F.lit(0)) < 0.5)
     known = F.exists(F.get(templates, F.col("best") - 1), lambda t: F.size(F.array_intersect(t, pairs(F.col("w1")))) >= alike * F.size(t))
     found = found.withColumn("family", F.when(F.col("likely") >= least, F.get(names, F.col("best") - 1)).otherwise("unknown"))
     notices = found.groupBy("row").agg(F.array_sort(F.collect_set(F.struct(
