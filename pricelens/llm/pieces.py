@@ -1,32 +1,32 @@
-"""SentencePiece encoding and decoding as joins over the distinct words.
-
-Every distinct word is exploded into its substrings, which are joined to the
-piece table; the matches are the edges of the word's lattice. A fold over
-the edges then finds the path that the model takes. Models of merged pairs
-do not take the path of the highest total score, so the fold follows their
-rule instead: again and again it joins the two neighbours that make the
-best piece. Documents take the paths of their words from the result.
+"""SentencePiece encoding and decoding of whole texts, each where it is read.
+
+The neighbours of a word's lattice that together make a piece are its open
+edges. A fold over them finds the path that the model takes. Models of merged
+pairs do not take the path of the highest total score, so the fold follows
+their rule instead: again and again it joins the two neighbours that make the
+best piece. It takes a step in all new words of a slice at once, so words
+need no table of their own, and no text is moved.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
 from pricelens.llm.hashing import slices
-from pricelens.session import materialize, ship_library
+from pricelens.session import ship_library
 
 _WORD = re.compile("▁+[^▁]*|^[^▁]+")
-#: Words of more characters are encoded by the model itself; cuts of the others fit into one integer.
+#: Words of more characters are encoded by the model itself, as the fold takes a step per character.
 LONGEST = 62
-#: The most frequent words, at most so many, are sent to every task; documents are joined to the others.
-FREQUENT = 1_000_000
+#: A task keeps the ids of at most about so many words, and starts anew when it has more.
+FREQUENT = 300_000
+_NONE = np.iinfo(np.int64).max
 
 
 class Pieces:
@@ -34,81 +34,87 @@ class Pieces:
 
     def __init__(self, model: bytes):
         self.model = sentencepiece.SentencePieceProcessor(model_proto=model)
-        ids = range(self.model.vocab_size())
-        self.names = self.model.id_to_piece(list(ids))
-        self.usable = [i for i in ids if not (self.model.is_control(i) or self.model.is_unknown(i) or self.model.is_byte(i))]
-        self.ids = {self.names[i]: i for i in self.usable}
-        self.bytes = {int(self.names[i][3:5], 16): i for i in ids if self.model.is_byte(i)}
-
-    def ids_of(self, word: str, cuts: int | None) -> list[int]:
-        """Ids of a word that is cut before each character whose bit is set."""
-        if cuts is None:
-            return self.model.encode(word[1:].replace("▁", " "))
-        out, start = [], 0
-        for end in range(1, len(word) + 1):
-            if cuts >> end & 1:
-                part = word[start:end]
-                out += [self.ids[part]] if part in self.ids else [self.bytes.get(b, 0) for b in part.encode()]
-                start = end
-        return out
-
-
-def words_of(text: str) -> list[str]:
+        size = self.model.vocab_size()
+        names = self.model.id_to_piece(list(range(size)))
+        usable = [i for i in range(size) if not (self.model.is_control(i) or self.model.is_unknown(i) or self.model.is_byte(i))]
+        self.bytes = {int(names[i][3:5], 16): i for i in range(size) if self.model.is_byte(i)}
+        # Characters that only occur inside pieces get numbers after the model's ids; the last one is for all others.
+        numbers = {names[i]: i for i in usable}
+        for char in sorted({c for i in usable for c in names[i]} - numbers.keys()):
+            numbers[char] = size + len(numbers) - len(usable)
+        self.size, self.other = size, size + len(numbers) - len(usable)
+        self.chars = np.full(0x110000, self.other, np.int64)
+        for name, number in numbers.items():
+            if len(name) == 1:
+                self.chars[ord(name)] = number
+        scores = {i: -self.model.get_score(i) for i in usable}
+        places = {score: at for at, score in enumerate(sorted(set(scores.values())))}
+        edges = sorted((numbers[names[i][:k]] * (self.other + 1) + numbers[names[i][k:]], i, places[scores[i]])
+                       for i in usable for k in range(1, len(names[i])) if names[i][:k] in numbers and names[i][k:] in numbers)
+        # The last edge is never found, so that searches stay inside the table.
+        self.edges, self.joined, self.rank = np.array([*edges, (_NONE, 0, 0)], np.int64).T.copy()
+
+    def _open(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Place of the edge that joins each two neighbours, or of the last one if they make no piece."""
+        wanted = left * (self.other + 1) + right
+        at = np.searchsorted(self.edges, wanted)
+        return np.where(self.edges[at] == wanted, at, len(self.edges) - 1)
+
+    def _fold(self, codes: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Pieces that are left of all words, the word of each, and the place of its first character."""
+        last = len(self.edges) - 1
+        piece, word, place = self.chars[codes], np.repeat(np.arange(len(sizes)), sizes), np.arange(len(codes))
+        edge = np.full(len(codes), last)
+        inner = np.flatnonzero(word[:-1] == word[1:])
+        edge[inner] = self._open(piece[inner], piece[inner + 1])
+        done = []
+        while len(piece):
+            starts = np.flatnonzero(np.diff(word, prepend=-1))
+            # Of equally good pieces, the leftmost is made.
+            order = np.where(edge == last, _NONE, self.rank[edge] << 32 | np.arange(len(edge)))
+            best = np.minimum.reduceat(order, starts)
+            going = best != _NONE
+            stays = np.repeat(going, np.diff(np.append(starts, len(word))))
+            done.append((piece[~stays], word[~stays], place[~stays]))
+            at = best[going] & 0xFFFFFFFF
+            piece[at] = self.joined[edge[at]]
+            stays[at + 1] = False
+            at = (np.cumsum(stays) - 1)[at]
+            piece, word, place, edge = piece[stays], word[stays], place[stays], edge[stays]
+            edge[at] = last
+            for left in (at[at > 0] - 1, at[at < len(word) - 1]):
+                left = left[word[left] == word[left + 1]]
+                edge[left] = self._open(piece[left], piece[left + 1])
+        piece, word, place = (np.concatenate(x) for x in zip(*done))
+        order = np.argsort(place)
+        return piece[order], word[order], place[order]
+
+    def ids_of(self, words: list[str]) -> list[bytes]:
+        """Ids of every word, as the bytes of 32-bit integers."""
+        short = [w if len(w) <= LONGEST else "" for w in words]
+        codes = np.frombuffer("".join(short).encode("utf-32-le"), np.uint32)
+        if not len(codes):
+            return [self._whole(w) for w in words]
+        piece, word, place = self._fold(codes, np.array([len(w) for w in short]))
+        # A character that is no piece is written as its bytes.
+        spelled = {i: [self.bytes.get(b, 0) for b in chr(codes[place[i]]).encode()] for i in np.flatnonzero(piece >= self.size).tolist()}
+        if spelled:
+            counts = np.ones(len(piece), np.int64)
+            counts[list(spelled)] = [len(x) for x in spelled.values()]
+            piece, word = np.repeat(piece, counts), np.repeat(word, counts)
+            piece[piece >= self.size] = [b for x in spelled.values() for b in x]
+        ids, ends = piece.astype(np.int32).tobytes(), (4 * np.searchsorted(word, np.arange(len(words) + 1))).tolist()
+        return [ids[a:b] if s else self._whole(w) for w, s, a, b in zip(words, short, ends, ends[1:])]
+
+    def _whole(self, word: str) -> bytes:
+        return np.array(self.model.encode(word[1:].replace("▁", " ")), np.int32).tobytes()
+
+
+def words_of(text: str | None) -> list[str]:
     """Words of a text with their spaces in front, as the model sees them."""
     return _WORD.findall("▁" + text.replace(" ", "▁")) if text else []
 
 
-def word_cuts(words: DataFrame, pieces: Pieces) -> DataFrame:
-    """``words`` with where to cut each distinct ``word``: ``cuts`` has bit i set for a cut before character i.
-
-    Expects the columns ``word`` and ``n``, dealt out by ``word``, so that a word's edges meet where they are made.
-    """
-    costs = {i: -pieces.model.get_score(i) for i in pieces.usable}
-    rank = {cost: at for at, cost in enumerate(sorted(set(costs.values())))}
-    # The empty piece joins every word once, so words without edges stay.
-    table = words.sparkSession.createDataFrame(pa.table({
-        "piece": ["", *(pieces.names[i] for i in pieces.usable)],
-        "rank": pa.array([None, *(rank[costs[i]] for i in pieces.usable)], pa.int64())}))
-    longest = max((len(pieces.names[i]) for i in pieces.usable), default=1)
-    size = F.length("word")
-    spans = words.withColumn("a", F.explode(F.sequence(F.lit(0), size - 1))).withColumn(
-        "b", F.explode(F.sequence(F.col("a") + 1, F.least(F.col("a") + longest, size)))).where("b > a + 1 or a = 0")
-    # An edge is one number that sorts by the piece's rank, then by place; a null is not collected.
-    edges = spans.withColumn("piece", F.expr("if(b = 1, '', substring(word, a + 1, b - a))")).join(
-        F.broadcast(table), "piece").groupBy("word", "n").agg(
-        F.sort_array(F.collect_list(F.expr("rank * 4096 + a * 64 + b"))).alias("edges"))
-    bit = lambda e, at: f"shiftleft(1L, int(shiftright({e}, {at}) & 63))"
-    edges = edges.withColumn("edges", F.expr(
-        f"transform(edges, e -> struct({bit('e', 0)} - 2 * {bit('e', 6)} as inner, {bit('e', 0)} + {bit('e', 6)} as ends))"))
-    # A piece can be made where both its ends are cuts and just one cut lies between them, which goes.
-    usable = lambda cuts: lambda e: (cuts.bitwiseAND(e["ends"]) == e["ends"]) & (
-        F.bit_count(cuts.bitwiseAND(e["inner"])) == 1)
-    start = F.expr("shiftleft(2L, length(word)) - 1")
-    # The state holds the edges too, so they are made once and not again in every step.
-    fold = F.aggregate(
-        F.sequence(F.lit(2), size), F.struct(start.alias("cuts"), F.col("edges").alias("edges")),
-        lambda s, _: F.struct(F.coalesce(s["cuts"].bitwiseAND(F.bitwise_not(
-            F.get(F.filter(s["edges"], usable(s["cuts"])), F.lit(0))["inner"])), s["cuts"]).alias("cuts"), s["edges"].alias("edges")),
-        lambda s: s["cuts"])
-    return edges.select("word", "n", fold.alias("cuts"))
-
-
-def _count_words(batches):
-    counts: Counter[str] = Counter()
-    for batch in slices(batches, "text", 4 << 20):
-        for text in batch.column(0).to_pylist():
-            counts.update(words_of(text))
-        if len(counts) > 1_000_000:
-            yield _counted(counts)
-            counts = Counter()
-    yield _counted(counts)
-
-
-def _counted(counts: Counter[str]) -> pa.RecordBatch:
-    kept = {w: n for w, n in counts.items() if len(w) <= LONGEST}
-    return pa.record_batch({"word": pa.array(kept.keys(), pa.string()), "n": pa.array(kept.values(), pa.int64())})
-
-
 def encode(docs: DataFrame, model: bytes, text_col: str = "text") -> DataFrame:
     """``docs`` with ``tokens``, the ids of the whole text as the model encodes it.
 
@@ -117,71 +123,26 @@ def encode(docs: DataFrame, model: bytes, text_col: str = "text") -> DataFrame:
     no tokens; repeated rows get equal ones. A column named ``tokens`` is
     replaced and all others are kept.
     """
-    spark = docs.sparkSession
-    ship_library(spark)
-    kept = docs.drop("tokens").withColumn("_text", F.coalesce(text_col, F.lit("")))
-    texts = kept.select(F.col("_text").alias("text"))
-    words = texts.mapInArrow(_count_words, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    cuts = materialize(word_cuts(words, Pieces(model)))
-    known = cuts.orderBy(F.desc("n"), "word").limit(FREQUENT).select("word", "cuts").toArrow()
-    shared = spark.sparkContext.broadcast((model, known.combine_chunks()))
-    tables: dict[str, object] = {}
-
-    def lookup():
-        if not tables:
-            data, frequent = shared.value
-            tables["cuts"] = dict(zip(frequent["word"].to_pylist(), frequent["cuts"].to_pylist()))
-            tables["pieces"], tables["ids"] = Pieces(data), {}
-        return tables["cuts"], tables["pieces"], tables["ids"]
-
-    def rare_words(batches):
-        frequent = lookup()[0]
-        for batch in slices(batches, "text", 4 << 20):
-            found = [[w for w in set(words_of(t)) if w not in frequent and len(w) <= LONGEST] for t in batch.column(1).to_pylist()]
-            yield pa.record_batch({"row": batch.column(0), "words": pa.array(found, pa.list_(pa.string()))})
-
-    fields = kept.drop("_text").schema
+    ship_library(docs.sparkSession)
+    shared, most = docs.sparkSession.sparkContext.broadcast(model), FREQUENT
+    kept = docs.drop("tokens")
+    at = [c.lower() for c in kept.columns].index(text_col.lower())
+    name = kept.columns[at]
 
     def tokens(batches):
-        frequent, pieces, ids = lookup()
-        for batch in slices(batches, "_text", 1 << 20):
-            out = []
-            n = len(fields)
-            for text, rare in zip(batch.column(n).to_pylist(), batch.column(n + 1).to_pylist()):
-                own = {x["word"]: x["cuts"] for x in rare or ()}
-                row: list[int] = []
-                for word in words_of(text):
-                    made = ids.get(word)
-                    if made is None:
-                        cut = frequent.get(word)
-                        made = tuple(pieces.ids_of(word, own.get(word) if cut is None else cut))
-                        if cut is not None:
-                            ids[word] = made
-                    row += made
-                out.append(pa.array(row, pa.int32()))
-            lists = pa.ListArray.from_arrays(pa.array([0, *_running(out)], pa.int32()), pa.concat_arrays(out) if out else pa.array([], pa.int32()))
-            yield pa.record_batch([*(batch.column(i) for i in range(n)), lists], [*fields.names, "tokens"])
-
-    schema = StructType([*fields.fields, StructField("tokens", ArrayType(IntegerType()))])
-    if cuts.count() > FREQUENT:
-        keyed = kept.withColumn("_row", F.xxhash64("_text"))
-        rare = keyed.select(F.col("_row").alias("row"), F.col("_text").alias("text")).mapInArrow(
-            rare_words, "row long, words array<string>").select("row", F.explode("words").alias("word"))
-        # Equal texts name the same words for one row; the set takes them once, before rows are moved.
-        rare = rare.join(cuts.select("word", "cuts"), "word").groupBy(F.col("row").alias("_row")).agg(
-            F.collect_set(F.struct("word", "cuts")).alias("_rare"))
-        ready = keyed.join(rare, "_row", "left").drop("_row")
-    else:
-        ready = kept.withColumn("_rare", F.lit(None).cast("array<struct<word:string,cuts:bigint>>"))
-    return ready.mapInArrow(tokens, schema)
-
-
-def _running(arrays: list[pa.Array]) -> list[int]:
-    total, out = 0, []
-    for a in arrays:
-        total += len(a)
-        out.append(total)
-    return out
+        pieces, known = Pieces(shared.value), {}
+        for batch in slices(batches, name, 1 << 20):
+            texts = [words_of(t) for t in batch.column(at).to_pylist()]
+            if len(known) > most:
+                known.clear()
+            new = list(set().union(*texts) - known.keys())
+            known.update(zip(new, pieces.ids_of(new)))
+            rows = [b"".join([known[w] for w in words]) for words in texts]
+            ends = np.cumsum([0, *(len(r) // 4 for r in rows)]).astype(np.int32)
+            ids = pa.array(np.frombuffer(b"".join(rows), np.int32))
+            yield pa.record_batch([*batch.columns, pa.ListArray.from_arrays(pa.array(ends), ids)], [*batch.schema.names, "tokens"])
+
+    return kept.mapInArrow(tokens, StructType([*kept.schema.fields, StructField("tokens", ArrayType(IntegerType()))]))
 
 
 def decode(encoded: DataFrame, model: bytes, tokens_col: str = "tokens", out: str = "decoded") -> DataFrame:
