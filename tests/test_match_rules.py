@@ -198,3 +198,10 @@ def test_adjust_prices(spark):
     assert (out[2].factor, out[2].price_adjusted) == (1.0, 10.12)
     assert out[3].price_adjusted is None and out[3].factor == 0.95
     assert out[4].price_adjusted == 2.74
+
+
+def test_columns_that_matching_ignores_are_read_once(spark, scratch_dir):
+    processed_rows(spark, _matching_rows()).write.parquet(f"{scratch_dir}/processed")
+    rows = match.match_products(spark.read.parquet(f"{scratch_dir}/processed")).rows
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert sum("FileScan" in line and "subcategory" in line for line in plan.splitlines()) == 1
