@@ -184,3 +184,12 @@ def test_newest_offer_wins_in_any_order(spark):
     table = spark.createDataFrame(rows, "row_ord long, " + ", ".join(f"{c} string" for c in RAW_TEXT_COLUMNS))
     found = offers.current_offers(table.unionByName(table).orderBy(F.desc("row_ord")))
     assert sorted((r.by_id, r.product_key, r.row_ord, r.price) for r in found.collect()) == [(False, "green tea", 5, 9.0), (True, "1", 1, 6.0)]
+
+
+def test_offers_move_only_the_values_asked_for(spark):
+    rows = [("s", "c", True, "1", i, "Tea", float(i), None, "https://shop.example/tea") for i in (1, 3, 2)]
+    table = spark.createDataFrame(rows, "store string, city string, by_id boolean, product_key string, row_ord long, name string, "
+                                        "price double, scraped_at timestamp, product_url string")
+    found = offers.latest_offers(table, ["price"])
+    assert [tuple(r) for r in found.collect()] == [tuple(r) for r in offers.latest_offers(table).select(found.columns).collect()]
+    assert found.columns == [*offers.OFFER_KEY, "price"]
