@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
-from pricelens.operators import correlate, reports
+from pricelens.operators import correlate, metrics, reports
 from pricelens.schemas import MATCHED
 
 
@@ -72,3 +73,13 @@ def test_approximate_quantiles_are_near_their_rank(spark):
     assert [r.p for r in found] == [0.0, 0.25, 0.5, 0.97, 1.0] and {r.n for r in found} == {10_000}
     for r in found:
         assert abs(prices.index(r.value) + 1 - r.p * 10_000) <= 101
+
+
+def test_stored_figures_give_the_same_scorecard(spark):
+    rows = [("G1", "a", "x", 10.0, 0.8), ("G1", "b", "x", 15.0, 1.2), ("G2", "a", "y", 7.0, 1.0), ("G2", "b", "x", None, None), ("G2", "b", "y", 7.5, 1.1)]
+    dispersed = metrics.product_dispersion(spark.createDataFrame(
+        rows, "match_group_id string, store string, city string, price double, rel_price_position double"))
+    figures = ["mean_price", "min_price", "cv"]
+    matched = dispersed.select("match_group_id", "store", "city", "price", "rel_price_position", *(F.col(c).alias(f"group_{c}") for c in figures))
+    found, expected = (sorted(metrics.store_scorecard(d).collect()) for d in (metrics.stored_dispersion(matched), dispersed))
+    assert found == expected and len(found) == 4
